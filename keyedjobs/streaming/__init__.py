@@ -1,0 +1 @@
+"""Structured Streaming jobs and incremental (resumable) batch jobs."""
