@@ -17,7 +17,12 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -284,3 +289,158 @@ def connected_components(spark: SparkSession, g: DataFrame, max_iterations: int
     return labels.join(sizes, "label").select(
         F.col("id").alias("patent"), F.col("label").alias("component"), "component_size"
     )
+
+
+def citation_depth(spark: SparkSession, g: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """Longest chain of citations from each patent down to patents citing nothing.
+
+    Patents citing nothing have depth 0; otherwise depth is one more than the
+    deepest patent cited. Depths are settled from the leaves up, one level per
+    round: a patent settles once every patent it cites has settled, so each
+    round only joins the arcs into the newest level. Patents from which a
+    citation cycle can be reached never settle; their depth is null.
+    """
+    checkpoint_root(spark)
+    arcs = _materialize(g.select("citing", "cited"))
+    nodes = arcs.select(F.col("citing").alias("patent")).unionByName(arcs.select(F.col("cited").alias("patent"))).distinct()
+    pending = _materialize(
+        arcs.groupBy(F.col("citing").alias("patent")).agg(
+            F.count(F.lit(1)).alias("remaining"), F.lit(-1).alias("best")
+        )
+    )
+    level = _materialize(nodes.join(pending, "patent", "left_anti").withColumn("depth", F.lit(0)))
+    settled = [level]
+    for _ in range(max_rounds):
+        reached = (
+            arcs.join(level.select(F.col("patent").alias("cited"), "depth"), "cited")
+            .groupBy(F.col("citing").alias("patent"))
+            .agg(F.count(F.lit(1)).alias("hits"), F.max("depth").alias("deepest"))
+        )
+        pending = _materialize(
+            pending.join(reached, "patent", "left").select(
+                "patent",
+                (F.col("remaining") - F.coalesce("hits", F.lit(0))).alias("remaining"),
+                F.greatest("best", F.coalesce("deepest", F.lit(-1))).alias("best"),
+            )
+        )
+        level = pending.where(F.col("remaining") == 0).select("patent", (F.col("best") + 1).alias("depth"))
+        if level.isEmpty():
+            break
+        settled.append(level)
+        pending = pending.where(F.col("remaining") > 0)
+    depths = settled[0]
+    for part in settled[1:]:
+        depths = depths.unionByName(part)
+    return nodes.join(depths, "patent", "left").select("patent", F.col("depth").cast("int"))
+
+
+def popularity(g: DataFrame) -> DataFrame:
+    """(cited, popularity): ln(1 + distinct citers), the preferential-attachment prior."""
+    return g.groupBy("cited").agg(F.log1p(F.count(F.lit(1))).alias("popularity"))
+
+
+LINK_FEATURES = ["adamic_adar", "n_paths", "popularity", "cited_cites", "recency"]
+
+
+def two_step_paths(g: DataFrame) -> DataFrame:
+    """(citing, cited, n_paths, adamic_adar) for pairs joined by a path citing -> via -> cited.
+
+    Adamic-Adar sums 1 / ln(1 + degree(via)) over the intermediates, so paths
+    through hubs count little. A hub with in-degree d and out-degree e yields
+    d * e paths, the size of the two-step relation itself.
+    """
+    deg = (
+        g.select(F.col("citing").alias("via")).unionByName(g.select(F.col("cited").alias("via")))
+        .groupBy("via").agg(F.count(F.lit(1)).alias("deg"))
+    )
+    first = g.select(F.col("citing").alias("src"), F.col("cited").alias("via"))
+    second = g.select(F.col("citing").alias("via"), F.col("cited").alias("dst"))
+    paths = first.join(second, "via").where(F.col("src") != F.col("dst")).join(deg, "via")
+    return paths.groupBy(F.col("src").alias("citing"), F.col("dst").alias("cited")).agg(
+        F.count(F.lit(1)).cast("double").alias("n_paths"), F.sum(1.0 / F.log1p("deg")).alias("adamic_adar")
+    )
+
+
+def link_features(g: DataFrame, pairs: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+    """Features of (citing, cited) pairs measured on graph ``g``.
+
+    adamic_adar and n_paths come from two-step paths; popularity is
+    ln(1 + citers of cited); cited_cites is 1 when the cited patent cites
+    others itself (a recent patent); recency is 1 / ln(2 + citing - cited)
+    when the cited number is smaller (patent numbers grow over time), else 0.
+    """
+    paths = two_step_paths(g) if paths is None else paths
+    citers = g.select(F.col("citing").alias("cited")).distinct().withColumn("cited_cites", F.lit(1.0))
+    gap = F.col("citing") - F.col("cited")
+    return (
+        pairs.join(paths, ["citing", "cited"], "left")
+        .join(popularity(g), "cited", "left")
+        .join(citers, "cited", "left")
+        .fillna(0.0, subset=LINK_FEATURES[:4])
+        .withColumn("recency", F.when(gap > 0, 1.0 / F.log1p(gap + 1)).otherwise(0.0))
+    )
+
+
+def _split(g: DataFrame, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    hidden = F.pmod(F.xxhash64("citing", "cited", F.lit(seed)), F.lit(10_000)) < int(share * 10_000)
+    return g.where(~hidden), g.where(hidden).select("citing", "cited")
+
+
+def _random_pairs(g: DataFrame, seed: int) -> DataFrame:
+    """About one random (citing patent, patent) pair per citing patent that is not an arc.
+
+    Pairs are made by matching two random orderings by rank, never by a cross product.
+    """
+    nodes = g.select(F.col("citing").alias("n")).unionByName(g.select(F.col("cited").alias("n"))).distinct()
+    citers = g.select(F.col("citing").alias("n")).distinct()
+    ra = citers.select(F.col("n").alias("citing"), F.row_number().over(Window.orderBy(F.rand(seed))).alias("r"))
+    rb = nodes.select(F.col("n").alias("cited"), F.row_number().over(Window.orderBy(F.rand(seed + 1))).alias("r"))
+    return (
+        ra.join(rb, "r").where(F.col("citing") != F.col("cited"))
+        .join(g.select("citing", "cited"), ["citing", "cited"], "left_anti")
+        .select("citing", "cited")
+    )
+
+
+def _labelled(g: DataFrame, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Features on the visible graph for hidden arcs (label 1) and random non-arcs (label 0)."""
+    visible, hidden = _split(g, share, seed)
+    pairs = hidden.withColumn("label", F.lit(1.0)).unionByName(_random_pairs(g, seed).withColumn("label", F.lit(0.0)))
+    return visible, link_features(visible, pairs)
+
+
+def fit_link_model(g: DataFrame, share: float = 0.1, seed: int = 7) -> PipelineModel:
+    """Logistic regression from pair features to the chance of a citation.
+
+    Trained on ``g`` itself: a hash-chosen share of arcs is hidden, features
+    are measured on the rest, and hidden arcs are told apart from random pairs.
+    """
+    checkpoint_root(g.sparkSession)
+    _, data = _labelled(g, share, seed)
+    # The optimiser passes over the data many times; materialise it once.
+    data = _materialize(data)
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=LINK_FEATURES, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
+    ])
+    return pipeline.fit(data)
+
+
+def _score(model: PipelineModel, featured: DataFrame) -> DataFrame:
+    return model.transform(featured).withColumn("score", vector_to_array("probability")[1])
+
+
+def link_candidates(g: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+    """(citing, cited, n_paths, score) for unseen pairs two steps apart, scored by the model."""
+    model = fit_link_model(g) if model is None else model
+    paths = two_step_paths(g)
+    unseen = paths.join(g.select("citing", "cited"), ["citing", "cited"], "left_anti").select("citing", "cited")
+    scored = _score(model, link_features(g, unseen, paths))
+    return scored.select("citing", "cited", F.col("n_paths").cast("bigint"), "score")
+
+
+def link_prediction_auc(g: DataFrame, share: float = 0.1, seed: int = 11) -> float:
+    """Held-out area under the ROC curve: a model fit on part of ``g`` scoring arcs it never saw."""
+    visible, test = _labelled(g, share, seed)
+    model = fit_link_model(visible, share, seed + 1)
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(_score(model, test))

@@ -110,3 +110,11 @@ def field_count_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.groupBy("dataset", "n_fields").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if("is_header").alias("n_header_lines")
     )
+
+
+def read_delimited_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live amount lines as positional text fields (no quoting, trimming or typing), header dropped."""
+    lines = Landing(spark, base_dir).live_lines("amounts").where(F.col("line") != HEADERS["amounts"])
+    return lines.select("line_id", comma_fields("line").alias("fields")).withColumn(
+        "n_fields", F.size("fields").cast("int")
+    )

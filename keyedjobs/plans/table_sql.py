@@ -192,3 +192,8 @@ SELECT late.file_id, late.dataset, late.path, late.delay_seconds,
        (SELECT count(*) FROM ids WHERE ids.file_id = late.file_id) AS n_lines
 FROM late
 """
+
+READ_DELIMITED_FIELDS = TYPED + """
+SELECT line_id, """ + _fields("line") + """ AS fields, CAST(len(""" + _fields("line") + """) AS INTEGER) AS n_fields
+FROM amount_live WHERE line <> 'id,name,amount'
+"""
