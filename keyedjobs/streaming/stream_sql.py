@@ -4,6 +4,9 @@ A stream reads each visible path at its earliest delivery. Tests compare the
 tables the streaming jobs leave behind with these queries.
 """
 
+from keyedjobs.plans import citation_sql as _citation_sql
+from keyedjobs.plans import text_sql as _text_sql
+
 
 def _first_deliveries(dataset: str, name: str) -> str:
     return rf"""
@@ -63,3 +66,15 @@ matched AS (
 )
 SELECT line_id, account_id, amount, city, occupation, profile_line_id FROM matched WHERE rk = 1
 """
+
+
+def _earliest(sql: str) -> str:
+    """The same query over each path's earliest delivery instead of its latest."""
+    latest = "ORDER BY arrived_at DESC, file_id DESC"
+    assert latest in sql
+    return sql.replace(latest, "ORDER BY arrived_at, file_id")
+
+
+STREAMING_WORD_COUNT = _earliest(_text_sql.WORD_COUNT)
+
+STREAMING_REVERSE_CITATIONS = _earliest(_citation_sql.REVERSE_CITATIONS)
