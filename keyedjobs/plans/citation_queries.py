@@ -20,7 +20,9 @@ CO_CITATION_MIN_COMMON = 2
 COUPLING_MIN_SHARED = 3
 QUANTILE_LEVELS = (0.5, 0.9, 0.99, 0.999)
 QUANTILE_ACCURACY = 10_000
-DISTINCT_CITERS_RSD = 0.02
+# DataSketches HLL with 2^14 buckets: about 0.8% relative standard error on large
+# sets, while small sets are kept as exact hash lists.
+DISTINCT_CITERS_LG_K = 14
 
 
 def edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,8 +147,13 @@ def approx_in_degree_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_citers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of each cited patent's distinct citers (2% standard error)."""
+    """Estimate of each cited patent's distinct citers from a mergeable HLL sketch.
+
+    Partial sketches are built per task and merged after the shuffle, so the
+    hot patent costs one sketch per task. Small citer sets are counted exactly.
+    """
     valid = citation_edge_ingest(spark, base_dir)
+    sketch = F.hll_sketch_agg("citing", DISTINCT_CITERS_LG_K)
     return valid.groupBy("cited").agg(
-        F.approx_count_distinct("citing", DISTINCT_CITERS_RSD).cast("double").alias("n_citers_estimate")
+        F.hll_sketch_estimate(sketch).cast("double").alias("n_citers_estimate")
     )
