@@ -50,7 +50,8 @@ def file_topics(
 
     The vocabulary is the ``vocabulary_size`` words found in most files, so a
     file's vector never has more entries than that, however large the file.
-    Vectors are TF-IDF weighted and L2-normalised before k-means.
+    Vectors are TF-IDF weighted and L2-normalised before k-means; with fewer
+    files than ``n_topics`` there are as many topics as files.
     """
     doc_freq = file_word_counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     order = [F.col("df").desc(), F.col("word")]
@@ -58,14 +59,19 @@ def file_topics(
         "idx", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
     )
     size = vocab.select(F.count(F.lit(1))).first()[0]
-    entries = file_word_counts.join(F.broadcast(vocab.select("word", "idx")), "word")
+    # The vocabulary has at most ``vocabulary_size`` rows, so it is broadcast.
+    entries = file_word_counts.join(F.broadcast(vocab.select("word", "idx")), "word", "left")
+    # A file whose words are all outside the vocabulary keeps an empty vector.
     vectors = entries.groupBy("file_id").agg(
-        _sparse(F.lit(max(size, 1)), F.collect_list("idx"), F.collect_list("n")).alias("tf")
+        _sparse(F.lit(max(size, 1)), F.collect_list("idx"), F.collect_list(F.when(F.col("idx").isNotNull(), F.col("n"))))
+        .alias("tf")
     )
+    # k-means needs at least as many files as topics.
+    k = max(1, min(n_topics, vectors.count()))
     pipeline = Pipeline(stages=[
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
-        KMeans(k=n_topics, seed=seed, featuresCol="features", predictionCol="topic"),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic"),
     ])
     model = pipeline.fit(vectors)
     return model.transform(vectors).select("file_id", F.col("topic").cast("int"))
