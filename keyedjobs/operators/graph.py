@@ -75,6 +75,7 @@ def shared_neighbour_pairs(
     member: str,
     min_common: int,
     heavy_degree: int = 1000,
+    broadcast_limit: int = 5_000_000,
 ) -> DataFrame:
     """Pairs of members (a < b) sharing at least ``min_common`` groups: (a, b, n_common).
 
@@ -89,9 +90,12 @@ def shared_neighbour_pairs(
       members agreeing on a whole subset are paired, all of which qualify.
 
     The exact count is the light count plus the size of the intersection of
-    the two members' (short) heavy-group lists.
+    the two members' (short) heavy-group lists. Those lists exist only for
+    members of heavy groups; they are joined to the candidates by broadcast
+    when there are at most ``broadcast_limit`` of them (checked), by shuffle
+    otherwise, and not at all when there are no heavy groups.
     """
-    e = edges.select(F.col(group).alias("g"), F.col(member).alias("m"))
+    e = materialize(edges.select(F.col(group).alias("g"), F.col(member).alias("m")))
     size = e.groupBy("g").agg(F.count(F.lit(1)).alias("deg"))
     sized = e.join(size, "g")
     light = sized.where(F.col("deg") <= heavy_degree).select("g", "m")
@@ -101,32 +105,40 @@ def shared_neighbour_pairs(
     lb = light.select("g", F.col("m").alias("b"))
     light_pairs = (
         la.join(lb, "g").where(F.col("a") < F.col("b"))
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_light"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
     )
-
-    heavy_sets = heavy.groupBy("m").agg(F.sort_array(F.collect_list("g")).alias("hs"))
-
-    @F.udf(T.ArrayType(T.ArrayType(heavy_sets.schema["hs"].dataType.elementType)))
-    def subsets(hs):
-        return [list(c) for c in itertools.combinations(hs, min_common)]
-
-    keyed = heavy_sets.where(F.size("hs") >= min_common).select(
-        "m", F.explode(subsets("hs")).alias("key")
-    )
-    ka = keyed.select("key", F.col("m").alias("a"))
-    kb = keyed.select("key", F.col("m").alias("b"))
-    heavy_pairs = ka.join(kb, "key").where(F.col("a") < F.col("b")).select("a", "b").distinct()
-
-    candidates = light_pairs.unionByName(
-        heavy_pairs.withColumn("n_light", F.lit(0).cast("bigint"))
-    ).groupBy("a", "b").agg(F.max("n_light").alias("n_light"))
-    hs_a = heavy_sets.select(F.col("m").alias("a"), F.col("hs").alias("hs_a"))
-    hs_b = heavy_sets.select(F.col("m").alias("b"), F.col("hs").alias("hs_b"))
+    # Members of heavy groups and their heavy-group lists: small next to the
+    # edges, and used several times, so computed once.
+    checkpoint_root(edges.sparkSession)
+    heavy_sets = materialize(heavy.groupBy("m").agg(F.sort_array(F.collect_list("g")).alias("hs")))
+    n_heavy_members = heavy_sets.count()
+    if n_heavy_members == 0:
+        return light_pairs.where(F.col("n_common") >= min_common)
+
+    candidates = light_pairs
+    multi = heavy_sets.where(F.size("hs") >= min_common)
+    if not multi.isEmpty():
+
+        @F.udf(T.ArrayType(T.ArrayType(heavy_sets.schema["hs"].dataType.elementType)))
+        def subsets(hs):
+            return [list(c) for c in itertools.combinations(hs, min_common)]
+
+        keyed = multi.select("m", F.explode(subsets("hs")).alias("key"))
+        ka = keyed.select("key", F.col("m").alias("a"))
+        kb = keyed.select("key", F.col("m").alias("b"))
+        heavy_pairs = ka.join(kb, "key").where(F.col("a") < F.col("b")).select("a", "b").distinct()
+        candidates = light_pairs.unionByName(
+            heavy_pairs.withColumn("n_common", F.lit(0).cast("bigint"))
+        ).groupBy("a", "b").agg(F.max("n_common").alias("n_common"))
+
+    lists = F.broadcast(heavy_sets) if n_heavy_members <= broadcast_limit else heavy_sets
+    hs_a = lists.select(F.col("m").alias("a"), F.col("hs").alias("hs_a"))
+    hs_b = lists.select(F.col("m").alias("b"), F.col("hs").alias("hs_b"))
     scored = candidates.join(hs_a, "a", "left").join(hs_b, "b", "left").select(
         "a",
         "b",
         (
-            F.col("n_light")
+            F.col("n_common")
             + F.coalesce(F.size(F.array_intersect("hs_a", "hs_b")), F.lit(0))
         ).cast("bigint").alias("n_common"),
     )
@@ -138,6 +150,7 @@ def shared_neighbour_pairs(
 
 def second_generation(g: DataFrame) -> DataFrame:
     """Per cited patent x: direct citers, citers at one remove, and those not also direct."""
+    g = materialize(g)
     first = g.select(F.col("citing").alias("z"), F.col("cited").alias("y"))
     second = g.select(F.col("citing").alias("y"), F.col("cited").alias("x"))
     two_step = first.join(second, "y").where(F.col("z") != F.col("x")).select("z", "x").distinct()
@@ -163,6 +176,7 @@ def reach_within(g: DataFrame, max_hops: int = 3) -> DataFrame:
     Walks are extended one arc at a time from the distinct set of pairs found
     at the previous length, and every pair keeps its shortest distance.
     """
+    g = materialize(g)
     arcs = g.select(F.col("citing").alias("z"), F.col("cited").alias("y"))
     frontier = g.select(F.col("citing").alias("src"), F.col("cited").alias("dst"))
     tagged = [frontier.withColumn("d", F.lit(1))]
@@ -188,8 +202,13 @@ def reach_within(g: DataFrame, max_hops: int = 3) -> DataFrame:
 # ------------------------------------------------------------------ iterative
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint (the session's checkpoint folder)."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint (the session's checkpoint folder).
+
+    Used for inputs read several times in one plan (a self-join reads its
+    input twice) and for the state of iterative algorithms.
+    """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -215,19 +234,19 @@ def pagerank(
         .distinct()
     )
     out_deg = g.groupBy(F.col("citing").alias("id")).agg(F.count(F.lit(1)).alias("out"))
-    arcs = _materialize(
+    arcs = materialize(
         g.join(out_deg, g["citing"] == out_deg["id"])
         .select(F.col("citing").alias("src"), F.col("cited").alias("dst"), (F.lit(damping) / F.col("out")).alias("w"))
     )
-    nodes = _materialize(nodes)
-    x = _materialize(nodes.withColumn("x", F.lit(1.0)))
+    nodes = materialize(nodes)
+    x = materialize(nodes.withColumn("x", F.lit(1.0)))
     for _ in range(max_iterations):
         flow = (
             arcs.join(x.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("w") * F.col("x")).alias("inflow"))
         )
-        nxt = _materialize(
+        nxt = materialize(
             nodes.join(flow, "id", "left").select(
                 "id", (F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))).alias("x")
             )
@@ -257,8 +276,8 @@ def connected_components(spark: SparkSession, g: DataFrame, max_iterations: int
         .unionByName(g.select(F.col("cited").alias("u"), F.col("citing").alias("v")))
         .distinct()
     )
-    und = _materialize(und)
-    labels = _materialize(
+    und = materialize(und)
+    labels = materialize(
         und.groupBy("u").agg(F.min("v").alias("mv")).select(
             F.col("u").alias("id"), F.least("u", "mv").alias("label")
         )
@@ -275,7 +294,7 @@ def connected_components(spark: SparkSession, g: DataFrame, max_iterations: int
         jumped = hopped.alias("a").join(
             hopped.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left"
         ).select("id", F.least(F.col("label"), F.coalesce("label2", F.col("label"))).alias("label"))
-        jumped = _materialize(jumped)
+        jumped = materialize(jumped)
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "id")
             .where(F.col("label") != F.col("old"))
@@ -301,14 +320,14 @@ def citation_depth(spark: SparkSession, g: DataFrame, max_rounds: int = 100_000)
     citation cycle can be reached never settle; their depth is null.
     """
     checkpoint_root(spark)
-    arcs = _materialize(g.select("citing", "cited"))
+    arcs = materialize(g.select("citing", "cited"))
     nodes = arcs.select(F.col("citing").alias("patent")).unionByName(arcs.select(F.col("cited").alias("patent"))).distinct()
-    pending = _materialize(
+    pending = materialize(
         arcs.groupBy(F.col("citing").alias("patent")).agg(
             F.count(F.lit(1)).alias("remaining"), F.lit(-1).alias("best")
         )
     )
-    level = _materialize(nodes.join(pending, "patent", "left_anti").withColumn("depth", F.lit(0)))
+    level = materialize(nodes.join(pending, "patent", "left_anti").withColumn("depth", F.lit(0)))
     settled = [level]
     for _ in range(max_rounds):
         reached = (
@@ -316,7 +335,7 @@ def citation_depth(spark: SparkSession, g: DataFrame, max_rounds: int = 100_000)
             .groupBy(F.col("citing").alias("patent"))
             .agg(F.count(F.lit(1)).alias("hits"), F.max("depth").alias("deepest"))
         )
-        pending = _materialize(
+        pending = materialize(
             pending.join(reached, "patent", "left").select(
                 "patent",
                 (F.col("remaining") - F.coalesce("hits", F.lit(0))).alias("remaining"),
@@ -418,7 +437,7 @@ def fit_link_model(g: DataFrame, share: float = 0.1, seed: int = 7) -> PipelineM
     checkpoint_root(g.sparkSession)
     _, data = _labelled(g, share, seed)
     # The optimiser passes over the data many times; materialise it once.
-    data = _materialize(data)
+    data = materialize(data)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=LINK_FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),

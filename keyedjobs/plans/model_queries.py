@@ -19,7 +19,8 @@ def citation_depth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def citation_link_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     """(citing, cited, n_paths, score): unseen pairs two steps apart, scored by a learned model."""
-    return G.link_candidates(graph(spark, base_dir))
+    # The graph feeds features, training pairs and candidates: write it once.
+    return G.link_candidates(G.materialize(graph(spark, base_dir)))
 
 
 def word_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
