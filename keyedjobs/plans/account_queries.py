@@ -118,3 +118,18 @@ def read_delimited_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.select("line_id", comma_fields("line").alias("fields")).withColumn(
         "n_fields", F.size("fields").cast("int")
     )
+
+
+def amount_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live amount lines that are neither the header nor well formed: (line_id, file_id, line)."""
+    return amounts(spark, base_dir)[1]
+
+
+def profile_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live profile lines that are neither the header nor well formed: (line_id, file_id, line)."""
+    return profiles(spark, base_dir)[1]
+
+
+def citation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live citation lines that are neither the header nor two decimal numbers: (line_id, file_id, line)."""
+    return citation_edges(spark, base_dir)[1]

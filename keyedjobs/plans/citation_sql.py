@@ -93,3 +93,8 @@ SELECT dst AS patent, count(*) FILTER (WHERE d <= 1) AS n_within_1,
        count(*) FILTER (WHERE d <= 2) AS n_within_2, count(*) AS n_within_3
 FROM d GROUP BY dst
 """
+
+CITATION_QUARANTINE = CITATION_EDGE_INGEST.rsplit("SELECT line_id, file_id, citing, cited FROM valid", 1)[0] + """
+SELECT line_id, file_id, line FROM cite_live
+WHERE line <> '"CITING","CITED"' AND line_id NOT IN (SELECT line_id FROM valid)
+"""

@@ -197,3 +197,13 @@ READ_DELIMITED_FIELDS = TYPED + """
 SELECT line_id, """ + _fields("line") + """ AS fields, CAST(len(""" + _fields("line") + """) AS INTEGER) AS n_fields
 FROM amount_live WHERE line <> 'id,name,amount'
 """
+
+AMOUNT_QUARANTINE = TYPED + """
+SELECT line_id, file_id, line FROM amount_live
+WHERE line <> 'id,name,amount' AND line_id NOT IN (SELECT line_id FROM amt)
+"""
+
+PROFILE_QUARANTINE = TYPED + """
+SELECT line_id, file_id, line FROM profile_live
+WHERE line <> 'id,city,occupation' AND line_id NOT IN (SELECT line_id FROM prof)
+"""
