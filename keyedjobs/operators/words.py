@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from keyedjobs.functions.text import fold_term, n_code_points, signature, tokens
 
 
-def tokenize(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+def tokenize(
+    lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",), positions: bool = True
+) -> DataFrame:
     """One row per token occurrence: ``keep`` columns, position (0-based), word.
 
-    Null, blank and whitespace-only lines give no rows.
+    Null, blank and whitespace-only lines give no rows. Without ``positions``
+    the position column is left out.
     """
+    if not positions:
+        return lines.select(*keep, F.explode(tokens(line_col)).alias("word"))
     return lines.select(
         *keep, F.posexplode(tokens(line_col)).alias("position", "word")
     )

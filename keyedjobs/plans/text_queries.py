@@ -27,9 +27,9 @@ def text_lines(spark: SparkSession, base_dir: str, with_files: tuple[str, ...] =
     return Landing(spark, base_dir).live_lines("text", with_files)
 
 
-def text_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per token occurrence: line_id, file_id, position, word."""
-    return W.tokenize(text_lines(spark, base_dir), keep=("line_id", "file_id"))
+def text_tokens(spark: SparkSession, base_dir: str, positions: bool = False) -> DataFrame:
+    """One row per token occurrence: line_id, file_id, word (and position if asked)."""
+    return W.tokenize(text_lines(spark, base_dir), keep=("line_id", "file_id"), positions=positions)
 
 
 def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def read_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tokenize_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per token occurrence: line_id, position, word."""
-    return text_tokens(spark, base_dir).select("line_id", "position", "word")
+    return text_tokens(spark, base_dir, positions=True).select("line_id", "position", "word")
 
 
 def word_signatures(spark: SparkSession, base_dir: str) -> DataFrame:

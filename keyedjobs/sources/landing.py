@@ -119,17 +119,17 @@ def live_lines(
 
     Returns line_id, file_id, line_no, line plus any file columns named in
     ``with_files`` (for example path, arrived_at). ``dedupe`` removes rows stored
-    more than once under one line_id. Null lines are dropped unless
-    ``keep_null``.
+    more than once under one line_id; such rows are identical copies, so a
+    plain distinct over the row (a hash aggregate on all columns) does it.
+    Null lines are dropped unless ``keep_null``.
     """
     live = live_files(files, dataset).select("file_id", *with_files)
     rows = lines.select("line_id", "file_id", "line_no", "line")
     if not keep_null:
         rows = rows.where(F.col("line").isNotNull())
     out = join_files(rows, live, "inner").withColumn("line", clean_line())
-    if dedupe:
-        out = out.dropDuplicates(["line_id"])
-    return out.select("line_id", "file_id", "line_no", "line", *with_files)
+    out = out.select("line_id", "file_id", "line_no", "line", *with_files)
+    return out.distinct() if dedupe else out
 
 
 @dataclass(frozen=True)

@@ -92,7 +92,7 @@ def word_count_merge(spark: SparkSession, lines: DataFrame, state: str) -> Calla
     def merge(deliveries: DataFrame, batch_id: int) -> None:
         applied, signs = _changes(spark, state, deliveries, "text", batch_id)
         delta = (
-            tokenize(_signed_lines(lines, signs), keep=("sign",))
+            tokenize(_signed_lines(lines, signs), keep=("sign",), positions=False)
             .groupBy("word").agg(F.sum("sign").alias("d"))
         )
         prev = snapshot_before(spark, f"{state}/counts", "word string, n bigint", batch_id)

@@ -49,7 +49,7 @@ def delivered_rows(
 
 def run_word_count(lines: DataFrame, files: DataFrame, out: str, checkpoint: str) -> None:
     """Running word counts; each micro-batch upserts the words it changed into ``out``."""
-    counts = tokenize(delivered_rows(lines, files, "text")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = tokenize(delivered_rows(lines, files, "text"), keep=(), positions=False).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     run_available(counts.writeStream.outputMode("update").foreachBatch(attempt_writer(out)), checkpoint)
 
 
@@ -85,7 +85,7 @@ def run_windowed_word_count(
         late = batch.where(~F.col("on_time")).select("file_id", "window_start", "arrived_at").distinct()
         write_attempt(late, f"{out}/late", batch_id)
         counts = (
-            tokenize(batch.where(F.col("on_time")), keep=("window_start", "window_end"))
+            tokenize(batch.where(F.col("on_time")), keep=("window_start", "window_end"), positions=False)
             .groupBy("window_start", "window_end", "word")
             .agg(F.count(F.lit(1)).alias("n"))
         )
