@@ -41,6 +41,20 @@ def text_edges(lines: DataFrame, header: str = '"CITING","CITED"') -> DataFrame:
     )
 
 
+def reverse_edges(df: DataFrame, src: str = "citing", dst: str = "cited") -> DataFrame:
+    """(cited, citing): the edge list transposed, duplicates and self-loops kept."""
+    return df.select(F.col(dst).alias("cited"), F.col(src).alias("citing"))
+
+
+def reverse_citations(df: DataFrame, src: str = "citing", dst: str = "cited") -> DataFrame:
+    """(cited, citing_ids): the inbound adjacency list of every cited node, a bag in byte order.
+
+    Edges with a null end are dropped; nodes nobody cites get no row.
+    """
+    edges = reverse_edges(df, src, dst).where(F.col("cited").isNotNull() & F.col("citing").isNotNull())
+    return adjacency(edges, "cited", "citing", "citing_ids")
+
+
 def distinct_graph(edges: DataFrame, drop_self: bool = True) -> DataFrame:
     """G: distinct (citing, cited) pairs, self-citations dropped unless asked to keep them."""
     g = edges.select("citing", "cited")

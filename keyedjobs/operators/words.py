@@ -38,6 +38,40 @@ def word_count_by(words: DataFrame, keys: list[str]) -> DataFrame:
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def distinct_members(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, value) with repeated values of a group removed, so a word is not its own anagram."""
+    return df.select(key, value).distinct()
+
+
+def filter_groups(df: DataFrame, size_col: str, min_size: int = 2, max_size: int | None = None) -> DataFrame:
+    """Keep groups whose size is at least ``min_size`` (and at most ``max_size``)."""
+    keep = F.col(size_col) >= min_size
+    if max_size is not None:
+        keep = keep & (F.col(size_col) <= max_size)
+    return df.where(keep)
+
+
+def anagram_signature(df: DataFrame, col: str = "word") -> DataFrame:
+    """Add ``signature``: the word's code points in ascending order."""
+    return df.withColumn("signature", signature(col))
+
+
+def anagram_count(lines: DataFrame, col: str = "line", min_size: int = 2, split_commas: bool = False) -> DataFrame:
+    """(signature, n_words) from text lines, or (signature, n_pieces) with ``split_commas``.
+
+    Words are deduplicated before signatures are computed, so each distinct
+    word is sorted once however often it occurs.
+    """
+    vocab = anagram_signature(distinct_members(tokenize(lines, col, keep=(), positions=False), "word", "word"))
+    return anagram_piece_counts(vocab, min_size) if split_commas else anagram_counts(vocab, min_size)
+
+
+def anagram_list(lines: DataFrame, col: str = "line", min_size: int = 2) -> DataFrame:
+    """(signature, words) from text lines: the sorted distinct words of each group."""
+    vocab = anagram_signature(distinct_members(tokenize(lines, col, keep=(), positions=False), "word", "word"))
+    return anagram_lists(vocab, min_size).select("signature", "words")
+
+
 def distinct_words(words: DataFrame) -> DataFrame:
     """Each distinct word once."""
     return words.select("word").distinct()

@@ -8,7 +8,7 @@ from keyedjobs.sources.landing import (
     live_lines,
     read_table,
 )
-from keyedjobs.sources.text_files import read_kv_text, read_lines, write_kv_text
+from keyedjobs.sources.text_files import read_delimited, read_kv_text, read_lines, sort_by_key, write_kv_text
 
 __all__ = [
     "HEADERS",
@@ -16,8 +16,10 @@ __all__ = [
     "clean_line",
     "live_files",
     "live_lines",
+    "read_delimited",
     "read_kv_text",
     "read_lines",
     "read_table",
+    "sort_by_key",
     "write_kv_text",
 ]

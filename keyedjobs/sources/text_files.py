@@ -2,21 +2,54 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedjobs.functions.text import comma_fields
+
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row (``line``) per line of the given files, folders or globs.
 
-    LF, CR and CRLF all end a line. Files whose names start with ``_`` or ``.``
-    are skipped by Spark's file listing; plain subfolders are not descended
-    into, so pass a glob to read nested folders.
+    LF, CR and CRLF all end a line (Hadoop's line reader). Files whose names
+    start with ``_`` or ``.`` are skipped by Spark's file listing; plain
+    subfolders are not descended into, so pass a glob to read nested folders.
+    """
+    return spark.read.text(paths).select(F.col("value").alias("line"))
+
+
+def read_delimited(
+    spark: SparkSession, paths: str | list[str], sep: str = ",", header: str | None = None
+) -> DataFrame:
+    """(line, fields): lines cut at ``sep`` into positional text fields.
+
+    Trailing empty fields are dropped; quotes are not interpreted and nothing
+    is trimmed or typed. ``header`` is an exact line text to drop.
+    """
+    lines = read_lines(spark, paths)
+    if header is not None:
+        lines = lines.where(F.col("line") != header)
+    if sep == ",":
+        return lines.select("line", comma_fields("line").alias("fields"))
+    quoted = re.escape(sep)
+    c = F.col("line")
+    fields = F.when(c.rlike(rf"\A(?:{quoted})+\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(c, rf"(?:{quoted})+\z", ""), quoted, -1)
+    )
+    return lines.select("line", fields.alias("fields"))
+
+
+def sort_by_key(df: DataFrame, key: str, single_partition: bool = False) -> DataFrame:
+    """Order rows by the key's UTF-8 bytes (``10`` before ``9``, ``B`` before ``a``).
+
+    By default the sort is range partitioned, so partitions in order hold
+    ascending key ranges; ``single_partition`` sorts everything in one task.
     """
-    raw = spark.read.option("wholetext", "false").text(paths)
-    # The text reader splits at LF and drops one CR before it; a bare CR is a
-    # line end too.
-    return raw.select(F.explode(F.split(F.col("value"), "\r", -1)).alias("line"))
+    if single_partition:
+        return df.repartition(1).sortWithinPartitions(key)
+    return df.orderBy(key)
 
 
 def write_kv_text(

@@ -66,3 +66,22 @@ def test_reverse_citations_keep_repeats_and_header_rule(spark):
     assert got == {"100": ["10", "10", "9"], "20": ["7"]}
     kept = as_dict(G.adjacency(G.text_edges(lines, header="none"), "cited", "citing", "citing_ids"), "cited", "citing_ids")
     assert kept["DST"] == ["SRC"]
+
+
+def test_line_level_operators(spark):
+    lines = lines_df(spark, ["stop pots stop", "tops Stop  night", "thing\tlone lone", "a,b no, on,"])
+    counts = as_dict(W.anagram_count(lines), "signature", "n_words")
+    assert counts == {"ghint": 2, "opst": 3, ",no": 2}
+    assert as_dict(W.anagram_count(lines, split_commas=True), "signature", "n_pieces")[",ab"] == 2
+    assert as_dict(W.anagram_list(lines), "signature", "words")["opst"] == ["pots", "stop", "tops"]
+    sized = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, n int")
+    assert sorted(r.k for r in W.filter_groups(sized, "n", 2, 2).collect()) == ["b"]
+    members = spark.createDataFrame([("s", "x"), ("s", "x"), ("s", "y")], "k string, v string")
+    assert W.distinct_members(members, "k", "v").count() == 2
+
+
+def test_reverse_edges_and_citations(spark):
+    edges = spark.createDataFrame([("9", "100"), ("10", "100"), ("10", "100"), ("7", "7"), (None, "5")], "citing string, cited string")
+    assert G.reverse_edges(edges).count() == 5
+    got = as_dict(G.reverse_citations(edges), "cited", "citing_ids")
+    assert got == {"100": ["10", "10", "9"], "7": ["7"]}
