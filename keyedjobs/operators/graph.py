@@ -231,7 +231,7 @@ def pagerank(
     g: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    max_iterations: int = 200,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Stationary PageRank of G (arcs citing -> cited), dangling rank spread uniformly.
 
@@ -240,37 +240,36 @@ def pagerank(
     uniform and dangling terms both fold into c, so the iteration needs no
     global sum per step. Iteration stops when the largest relative change is
     below ``tolerance``.
+
+    Each iteration joins arcs to values, sums inflow per target (partially,
+    before the shuffle) and measures the change in the same pass; arcs,
+    nodes and every iterate are written once as checkpoints.
     """
-    checkpoint_root(spark)
+    g = materialize(g)
+    out_deg = g.groupBy(F.col("citing").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    arcs = materialize(
+        g.join(out_deg, g["citing"] == out_deg["id"])
+        .select(F.col("citing").alias("id"), F.col("cited").alias("dst"), (F.lit(damping) / F.col("out")).alias("w"))
+    )
     nodes = (
         g.select(F.col("citing").alias("id"))
         .unionByName(g.select(F.col("cited").alias("id")))
         .distinct()
     )
-    out_deg = g.groupBy(F.col("citing").alias("id")).agg(F.count(F.lit(1)).alias("out"))
-    arcs = materialize(
-        g.join(out_deg, g["citing"] == out_deg["id"])
-        .select(F.col("citing").alias("src"), F.col("cited").alias("dst"), (F.lit(damping) / F.col("out")).alias("w"))
-    )
-    nodes = materialize(nodes)
     x = materialize(nodes.withColumn("x", F.lit(1.0)))
     for _ in range(max_iterations):
         flow = (
-            arcs.join(x.withColumnRenamed("id", "src"), "src")
+            arcs.join(x, "id")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("w") * F.col("x")).alias("inflow"))
         )
         nxt = materialize(
-            nodes.join(flow, "id", "left").select(
-                "id", (F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))).alias("x")
-            )
-        )
-        change = (
-            nxt.join(x.withColumnRenamed("x", "old"), "id")
-            .select(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")))
-            .first()[0]
+            x.join(flow, "id", "left")
+            .select("id", (F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))).alias("new"), "x")
+            .select("id", F.col("new").alias("x"), (F.abs(F.col("new") - F.col("x")) / F.col("new")).alias("change"))
         )
-        x = nxt
+        change = nxt.select(F.max("change")).first()[0]
+        x = nxt.drop("change")
         if change is None or change < tolerance:
             break
     total = x.select(F.sum("x")).scalar()
