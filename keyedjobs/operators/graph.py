@@ -281,15 +281,15 @@ def connected_components(spark: SparkSession, g: DataFrame, max_iterations: int
 
     Each round takes the smallest label among a node's neighbours, then jumps
     every label to its own label (pointer jumping), which shortens label
-    chains geometrically. It stops when no label changes.
+    chains geometrically. The previous label rides along, so whether anything
+    changed is read from the round's checkpoint; it stops when nothing did.
     """
-    checkpoint_root(spark)
-    und = (
+    g = materialize(g)
+    und = materialize(
         g.select(F.col("citing").alias("u"), F.col("cited").alias("v"))
         .unionByName(g.select(F.col("cited").alias("u"), F.col("citing").alias("v")))
         .distinct()
     )
-    und = materialize(und)
     labels = materialize(
         und.groupBy("u").agg(F.min("v").alias("mv")).select(
             F.col("u").alias("id"), F.least("u", "mv").alias("label")
@@ -302,20 +302,17 @@ def connected_components(spark: SparkSession, g: DataFrame, max_iterations: int
             .agg(F.min("label").alias("nlabel"))
         )
         hopped = labels.join(neighbour_min, "id").select(
-            "id", F.least("label", "nlabel").alias("label")
+            "id", F.col("label").alias("old"), F.least("label", "nlabel").alias("label")
         )
-        jumped = hopped.alias("a").join(
-            hopped.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("id", F.least(F.col("label"), F.coalesce("label2", F.col("label"))).alias("label"))
-        jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        targets = hopped.select(F.col("id").alias("label"), F.col("label").alias("label2"))
+        jumped = materialize(
+            hopped.join(targets, "label", "left").select(
+                "id", "old", F.least(F.col("label"), F.coalesce("label2", F.col("label"))).alias("label")
+            )
         )
-        labels = jumped
-        if changed == 0:
+        changed = not jumped.where(F.col("label") != F.col("old")).isEmpty()
+        labels = jumped.select("id", "label")
+        if not changed:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
