@@ -107,6 +107,21 @@ def join_files(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFr
     return lines.join(side, "file_id", how)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan gives fewer tasks than cores.
+
+    A small table stored as one row group is read by a single task, which
+    would then also do all the tokenizing and parsing. When the scan has fewer
+    partitions than the default parallelism the rows are spread round-robin
+    (a cheap shuffle, since the input is small); a large input already has
+    many splits and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def live_lines(
     lines: DataFrame,
     files: DataFrame,
@@ -119,17 +134,18 @@ def live_lines(
 
     Returns line_id, file_id, line_no, line plus any file columns named in
     ``with_files`` (for example path, arrived_at). ``dedupe`` removes rows stored
-    more than once under one line_id; such rows are identical copies, so a
-    plain distinct over the row (a hash aggregate on all columns) does it.
+    more than once under one line_id (a shuffle on line_id keeping one row).
     Null lines are dropped unless ``keep_null``.
     """
     live = live_files(files, dataset).select("file_id", *with_files)
     rows = lines.select("line_id", "file_id", "line_no", "line")
     if not keep_null:
         rows = rows.where(F.col("line").isNotNull())
-    out = join_files(rows, live, "inner").withColumn("line", clean_line())
+    joined = join_files(rows, live, "inner")
+    # De-duplication shuffles on line_id anyway, which spreads the rows.
+    out = (joined if dedupe else spread_small_input(joined)).withColumn("line", clean_line())
     out = out.select("line_id", "file_id", "line_no", "line", *with_files)
-    return out.distinct() if dedupe else out
+    return out.dropDuplicates(["line_id"]) if dedupe else out
 
 
 @dataclass(frozen=True)
