@@ -81,21 +81,22 @@ def field_at(fields: Column | str, index: int, strict: bool = True) -> Column:
     )
 
 
-def _fold_one(token: str | None) -> str | None:
-    if token is None:
-        return None
-    term = unicodedata.normalize("NFKC", token).lower()
-    start, end = 0, len(term)
-    while start < end and unicodedata.category(term[start]).startswith("P"):
-        start += 1
-    while end > start and unicodedata.category(term[end - 1]).startswith("P"):
-        end -= 1
-    return term[start:end] or None
-
-
 @F.pandas_udf(T.StringType())
 def _fold_udf(words: pd.Series) -> pd.Series:
-    return words.map(_fold_one)
+    # The helper lives inside the UDF so that it travels with it to the Python
+    # workers, which need not have this package installed.
+    def fold(token: str | None) -> str | None:
+        if token is None:
+            return None
+        term = unicodedata.normalize("NFKC", token).lower()
+        start, end = 0, len(term)
+        while start < end and unicodedata.category(term[start]).startswith("P"):
+            start += 1
+        while end > start and unicodedata.category(term[end - 1]).startswith("P"):
+            end -= 1
+        return term[start:end] or None
+
+    return words.map(fold)
 
 
 def fold_term(word: Column | str) -> Column:
