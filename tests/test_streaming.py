@@ -163,3 +163,17 @@ def test_incremental_profile_merge_is_replay_safe(spark, scratch):
     got = rows(I.read_profiles(spark, state).select("account_id", "city", "occupation"))
     assert got == [(7, "Lima", "cook"), (8, "Nice", "poet")]
     assert rows(A.profile_upsert_merge(spark, base).select("account_id", "city", "occupation")) == got
+
+
+def test_command_line_runs_resume(spark, scratch):
+    from keyedjobs.streaming import cli
+
+    base, lines = build(spark, scratch)
+    stage(lines["text_lines"], f"{scratch}/in", [1, 2])
+    args = ["word_count", f"{scratch}/in/*/*.parquet", f"{base}/source_files.parquet", f"{scratch}/out", f"{scratch}/ck"]
+    assert cli.main(args) == 0
+    stage(lines["text_lines"], f"{scratch}/in", [3, 4])
+    assert cli.main(args) == 0
+    assert rows(S.read_word_count(spark, f"{scratch}/out")) == rows(T.word_count_job(spark, base))
+    assert cli.main(["incremental", "text", base, f"{base}/source_files.parquet", f"{scratch}/st", f"{scratch}/ck2"]) == 0
+    assert rows(I.read_word_counts(spark, f"{scratch}/st")) == rows(T.word_count_job(spark, base))
