@@ -45,3 +45,8 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, query):
     many = sorted(map(repr, query(spark, base).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one == many
+
+
+@pytest.mark.parametrize("query", [T.word_count_job, T.anagram_list_job, J.equi_join_job, C.reverse_citations_job, C.in_degree])
+def test_no_single_partition_exchange(spark, data_root, query):
+    assert "SinglePartition" not in plan(query(spark, f"{data_root}/sf0.001"))
