@@ -86,3 +86,32 @@ def parse_citations(lines: DataFrame, header: str = '"CITING","CITED"', keep: tu
         ],
         keep,
     )
+
+
+def quarantine_reason(dataset: str, line: str = "line") -> Column:
+    """The first validation rule a rejected line breaks, as a short label.
+
+    Rules are checked in order: blank line, a single field, wrong number of
+    pieces (quoted text holding a comma shows up here), a space before the id,
+    an id that is not one to eighteen digits, then the dataset's own value rule.
+    """
+    c = F.col(line)
+    pieces = comma_pieces(line)
+    fields = comma_fields(line)
+    n_expected = 2 if dataset == "citations" else 3
+    n = F.size(fields) if dataset == "citations" else F.size(pieces)
+    first = F.get(fields if dataset == "citations" else pieces, 0)
+    rule = (
+        F.when(F.trim(c) == "", F.lit("blank"))
+        .when(F.size(fields) == 1, F.lit("one field"))
+        .when(n < n_expected, F.lit("too few fields"))
+        .when(n > n_expected, F.lit("too many fields"))
+        .when(first.startswith(" "), F.lit("space before id"))
+        .when(~first.rlike(NUMBER), F.lit("bad id"))
+    )
+    if dataset == "amounts":
+        amount = F.get(pieces, 2)
+        rule = rule.when(amount == "", F.lit("empty amount")).when(~amount.rlike(AMOUNT), F.lit("bad amount"))
+    if dataset == "citations":
+        rule = rule.when(~F.get(fields, 1).rlike(NUMBER), F.lit("bad cited number"))
+    return rule.otherwise(F.lit("other"))

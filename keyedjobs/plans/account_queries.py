@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyedjobs.functions.text import comma_fields
 from keyedjobs.operators import accounts as A
-from keyedjobs.operators.ingest import parse_amounts, parse_citations, parse_profiles
+from keyedjobs.operators.ingest import parse_amounts, parse_citations, parse_profiles, quarantine_reason
 from keyedjobs.sources.landing import HEADERS, Landing
 
 
@@ -133,3 +133,21 @@ def profile_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def citation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live citation lines that are neither the header nor two decimal numbers: (line_id, file_id, line)."""
     return citation_edges(spark, base_dir)[1]
+
+
+def quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(dataset, reason, n_lines, example): rejected lines of the typed ingests by first broken rule.
+
+    The example is the smallest rejected line text (by bytes) with that reason.
+    """
+    parts = []
+    for dataset, rejected in (
+        ("amounts", amount_quarantine(spark, base_dir)),
+        ("profiles", profile_quarantine(spark, base_dir)),
+        ("citations", citation_quarantine(spark, base_dir)),
+    ):
+        parts.append(rejected.select(F.lit(dataset).alias("dataset"), quarantine_reason(dataset).alias("reason"), "line"))
+    both = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return both.groupBy("dataset", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("line").alias("example")
+    )

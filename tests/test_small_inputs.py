@@ -85,3 +85,19 @@ def test_reverse_edges_and_citations(spark):
     assert G.reverse_edges(edges).count() == 5
     got = as_dict(G.reverse_citations(edges), "cited", "citing_ids")
     assert got == {"100": ["10", "10", "9"], "7": ["7"]}
+
+
+def test_quarantine_reasons(spark):
+    from keyedjobs.operators.ingest import quarantine_reason
+
+    # Made-up rejected amount lines, one per rule.
+    rows = ["", "12", "12,a", '12,"Lee, Ann",5', " 12,a,5", "0x1,a,5", "12,a,", "12,a,n/a", "12,a,5,"]
+    df = spark.createDataFrame([(r,) for r in rows], "line string")
+    got = [r[0] for r in df.select(quarantine_reason("amounts")).collect()]
+    assert got == [
+        "blank", "one field", "too few fields", "too many fields", "space before id",
+        "bad id", "empty amount", "bad amount", "too many fields",
+    ]
+    cites = spark.createDataFrame([("5",), ("1,2,3",), ('"1","2"',), ("1,?",)], "line string")
+    got = [r[0] for r in cites.select(quarantine_reason("citations")).collect()]
+    assert got == ["one field", "too many fields", "bad id", "bad cited number"]
