@@ -34,14 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when the session has none (a bare local session) is a fresh local
     folder created and registered, so that reliable checkpoints still work.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        # A folder registered earlier by this function (or by the caller).
+        registered = sc.getCheckpointDir()
+        if registered:
+            return registered.rstrip("/")
         root = tempfile.mkdtemp(prefix="keyedjobs-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

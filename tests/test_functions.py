@@ -56,3 +56,12 @@ def test_fold_term(spark):
     df = spark.createDataFrame([("(Stop)",), ("ÉTÉ.",), ("été",), ("...",), ("a,b",), ("ﬁne",)], "v string")
     got = [r[0] for r in df.select(fold_term("v")).collect()]
     assert got == ["stop", "été", "été", None, "a,b", "fine"]
+
+
+def test_checkpoint_root_is_stable(spark):
+    from keyedjobs.session import checkpoint_root, fresh_folder
+
+    root = checkpoint_root(spark)
+    assert root == checkpoint_root(spark)
+    a, b = fresh_folder(spark, "x"), fresh_folder(spark, "x")
+    assert a != b and a.startswith(root)
