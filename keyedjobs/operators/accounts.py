@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,3 +67,28 @@ def profile_conflicts(profiles: DataFrame) -> DataFrame:
         )
         .where((F.col("n_cities") > 1) | (F.col("n_occupations") > 1))
     )
+
+
+def profile_history(profiles: DataFrame) -> DataFrame:
+    """Every distinct profile state of each account with the interval it was current.
+
+    ``profiles`` has account_id, city, occupation, line_id and arrived_at.
+    Within one delivery the greatest line_id wins (as in the current-profile
+    pick); a delivery that repeats the state already in force starts no new
+    row. valid_to is the arrival that replaced the state, null while current.
+    The per-account windows hold one row per delivery touching the account.
+    """
+    per_delivery = profiles.groupBy("account_id", "arrived_at").agg(
+        F.max_by(F.struct("city", "occupation", "line_id"), F.col("line_id")).alias("p")
+    ).select("account_id", "arrived_at", "p.city", "p.occupation", "p.line_id")
+    order = Window.partitionBy("account_id").orderBy("arrived_at", "line_id")
+    same_as_before = (F.lag("city").over(order).eqNullSafe(F.col("city"))) & (
+        F.lag("occupation").over(order).eqNullSafe(F.col("occupation"))
+    )
+    changes = per_delivery.withColumn("_same", F.coalesce(same_as_before, F.lit(False))).where(~F.col("_same"))
+    return changes.select(
+        "account_id", "city", "occupation",
+        F.col("arrived_at").alias("valid_from"),
+        F.lead("arrived_at").over(order).alias("valid_to"),
+        "line_id",
+    )

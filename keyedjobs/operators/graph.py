@@ -473,3 +473,20 @@ def link_prediction_auc(g: DataFrame, share: float = 0.1, seed: int = 11) -> flo
     visible, test = _labelled(g, share, seed)
     model = fit_link_model(visible, share, seed + 1)
     return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(_score(model, test))
+
+
+def citation_lag(g: DataFrame) -> DataFrame:
+    """Per citing patent: how far back in the numbering its citations reach.
+
+    Patent numbers grow over time, so citing minus cited approximates the age
+    of what is cited. Returns citing, n_cited, min_gap, max_gap and an
+    approximate median gap (bounded memory per patent); cites of later
+    patents give negative gaps.
+    """
+    gap = (F.col("citing") - F.col("cited")).alias("gap")
+    return g.select("citing", gap).groupBy("citing").agg(
+        F.count(F.lit(1)).alias("n_cited"),
+        F.min("gap").alias("min_gap"),
+        F.max("gap").alias("max_gap"),
+        F.percentile_approx("gap", 0.5, 10_000).alias("median_gap"),
+    )

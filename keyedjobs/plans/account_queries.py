@@ -151,3 +151,9 @@ def quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.groupBy("dataset", "reason").agg(
         F.count(F.lit(1)).alias("n_lines"), F.min("line").alias("example")
     )
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(account_id, city, occupation, valid_from, valid_to, line_id): profile states over arrival time."""
+    valid, _ = profiles(spark, base_dir, with_files=("arrived_at",))
+    return A.profile_history(valid)

@@ -157,3 +157,8 @@ def approx_distinct_citers(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid.groupBy("cited").agg(
         F.hll_sketch_estimate(sketch).cast("double").alias("n_citers_estimate")
     )
+
+
+def citation_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(citing, n_cited, min_gap, max_gap, median_gap) over distinct numeric citations, self-citations dropped."""
+    return G.citation_lag(graph(spark, base_dir))

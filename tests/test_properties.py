@@ -44,3 +44,12 @@ def test_one_to_one_join_within_equi_join_and_paired_keys(spark, base):
     assert {k for k, _, _ in one} == ones
     pairs = J.join_key_cardinality(spark, base).select(F.sum("n_pairs")).first()[0]
     assert pairs == J.equi_join_job(spark, base).count()
+
+
+def test_open_profile_states_equal_current_profiles(spark, base):
+    from keyedjobs.plans import account_queries as A
+
+    history = A.profile_history(spark, base).where(F.col("valid_to").isNull())
+    current = A.profile_upsert_merge(spark, base)
+    pick = ["account_id", "city", "occupation", "line_id"]
+    assert sorted(map(tuple, history.select(pick).collect())) == sorted(map(tuple, current.select(pick).collect()))

@@ -101,3 +101,30 @@ def test_quarantine_reasons(spark):
     cites = spark.createDataFrame([("5",), ("1,2,3",), ('"1","2"',), ("1,?",)], "line string")
     got = [r[0] for r in cites.select(quarantine_reason("citations")).collect()]
     assert got == ["one field", "too many fields", "bad id", "bad cited number"]
+
+
+def test_profile_history_keeps_changes_only(spark):
+    import datetime as dt
+
+    from keyedjobs.operators import accounts as A
+
+    t = [dt.datetime(2026, 4, 1, h) for h in range(5)]
+    # Made-up profile rows: account 7 moves, repeats a state, then changes job.
+    rows = [
+        (7, "Oslo", "baker", 1, t[0]), (7, "Rome", "baker", 2, t[1]), (7, "Rome", "baker", 3, t[2]),
+        (7, "Rome", "cook", 4, t[3]), (8, "Lima", "", 5, t[0]), (8, "Nice", "poet", 6, t[0]),
+    ]
+    df = spark.createDataFrame(rows, "account_id bigint, city string, occupation string, line_id bigint, arrived_at timestamp")
+    got = sorted(tuple(r) for r in A.profile_history(df).collect())
+    assert got == [
+        (7, "Oslo", "baker", t[0], t[1], 1), (7, "Rome", "baker", t[1], t[3], 2),
+        (7, "Rome", "cook", t[3], None, 4), (8, "Nice", "poet", t[0], None, 6),
+    ]
+    current = {r.account_id: (r.city, r.occupation) for r in A.current_profiles(df).collect()}
+    assert current == {7: ("Rome", "cook"), 8: ("Nice", "poet")}
+
+
+def test_citation_lag(spark):
+    g = spark.createDataFrame([(100, 90), (100, 40), (100, 120), (50, 10)], "citing bigint, cited bigint")
+    got = {r.citing: (r.n_cited, r.min_gap, r.max_gap, r.median_gap) for r in G.citation_lag(g).collect()}
+    assert got == {100: (3, -20, 60, 10), 50: (1, 40, 40, 40)}
