@@ -9,9 +9,12 @@ the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyedjobs.operators.words import tokenize
 
 from keyedjobs.session import fresh_folder
-from keyedjobs.sources.landing import read_table
+from keyedjobs.sources.landing import clean_line, first_deliveries, join_files, read_table
 from keyedjobs.streaming import incremental as I
 from keyedjobs.streaming import jobs as S
 from keyedjobs.streaming.batches import LINE_SCHEMA
@@ -88,3 +91,25 @@ def incremental_profile_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     merge = I.profile_merge(spark, read_table(spark, base_dir, "profile_lines"), f"{work}/state")
     I.run_incremental(manifest_stream(spark, base_dir), f"{work}/checkpoint", merge)
     return I.read_profiles(spark, f"{work}/state")
+
+
+def late_word_impact(spark: SparkSession, base_dir: str, allowed_delay_hours: int = 6) -> DataFrame:
+    """(word, n_late, n_total, late_share): occurrences the windowed count drops as late.
+
+    Uses the stream's view of the corpus (each visible path at its earliest
+    delivery). A file is late when it arrives more than ``allowed_delay_hours``
+    after the end of the UTC hour holding its write time, as in the windowed
+    word count. n_total counts every occurrence, late or not.
+    """
+    files = first_deliveries(read_table(spark, base_dir, "source_files"), "text")
+    _, end = S.hour_window("modified_at")
+    late = F.col("modified_at").isNotNull() & (
+        F.col("arrived_at") > end + F.expr(f"INTERVAL {allowed_delay_hours} HOURS")
+    )
+    flagged = files.select("file_id", late.alias("late"))
+    lines = read_table(spark, base_dir, "text_lines").where(F.col("line").isNotNull())
+    rows = join_files(lines, flagged).withColumn("line", clean_line())
+    counts = tokenize(rows, keep=("late",), positions=False).groupBy("word").agg(
+        F.count_if("late").alias("n_late"), F.count(F.lit(1)).alias("n_total")
+    )
+    return counts.where(F.col("n_late") > 0).withColumn("late_share", F.col("n_late") / F.col("n_total"))

@@ -53,3 +53,20 @@ def test_open_profile_states_equal_current_profiles(spark, base):
     current = A.profile_upsert_merge(spark, base)
     pick = ["account_id", "city", "occupation", "line_id"]
     assert sorted(map(tuple, history.select(pick).collect())) == sorted(map(tuple, current.select(pick).collect()))
+
+
+def test_late_words_account_for_the_windowed_gap(spark, data_root):
+    from keyedjobs.streaming import queries as S
+
+    base = f"{data_root}/sf0.01"
+    streamed = {r.word: r.n for r in S.streaming_word_count(spark, base).collect()}
+    windowed = {}
+    for r in S.windowed_word_count(spark, base).collect():
+        windowed[r.word] = windowed.get(r.word, 0) + r.n
+    late = {r.word: (r.n_late, r.n_total) for r in S.late_word_impact(spark, base).collect()}
+    for word, (n_late, n_total) in late.items():
+        assert n_total == streamed[word]
+        assert windowed.get(word, 0) + n_late <= n_total
+    # Without files of unknown write time the gap is exactly the late count.
+    gap = sum(streamed.values()) - sum(windowed.values())
+    assert sum(n for n, _ in late.values()) <= gap

@@ -177,3 +177,20 @@ def test_command_line_runs_resume(spark, scratch):
     assert rows(S.read_word_count(spark, f"{scratch}/out")) == rows(T.word_count_job(spark, base))
     assert cli.main(["incremental", "text", base, f"{base}/source_files.parquet", f"{scratch}/st", f"{scratch}/ck2"]) == 0
     assert rows(I.read_word_counts(spark, f"{scratch}/st")) == rows(T.word_count_job(spark, base))
+
+
+def test_late_word_impact_counts_words_of_late_files(spark, scratch):
+    from keyedjobs.streaming import queries as SQ
+
+    # Made-up deliveries: file 1 arrives 20 hours after its hour ends (late),
+    # file 2 on time, file 3 has no write time, file 4 re-delivers file 1's path.
+    files = [
+        (1, "text", "/t/a.txt", 0.0, 21.0),
+        (2, "text", "/t/b.txt", 0.0, 0.5),
+        (3, "text", "/t/c.txt", None, 0.5),
+        (4, "text", "/t/a.txt", 0.0, 22.0),
+    ]
+    lines = {1: ["late word late"], 2: ["word on time"], 3: ["word"], 4: ["late word late"]}
+    base = write_landing(spark, f"{scratch}/landing", files, lines)
+    got = sorted(tuple(r) for r in SQ.late_word_impact(spark, base).collect())
+    assert got == [("late", 2, 2, 1.0), ("word", 1, 3, 1 / 3)]
