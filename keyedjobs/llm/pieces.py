@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyedjobs.llm.common import read_table, text_slices
 
@@ -135,7 +136,8 @@ def encode_pieces(docs: DataFrame, model: str, text_column: str = "text") -> Dat
             yield pa.RecordBatch.from_arrays([*batch.columns, lists, pa.array(same)], [*batch.schema.names, "piece_ids", "round_trip"])
 
     kept = docs.drop("piece_ids", "round_trip")
-    schema = kept.schema.add("piece_ids", "array<int>").add("round_trip", "boolean")
+    added = [T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())]
+    schema = T.StructType([*kept.schema.fields, *added])
     return kept.mapInArrow(encode, schema)
 
 
