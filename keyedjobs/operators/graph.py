@@ -22,12 +22,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedjobs.functions.text import comma_fields
 from keyedjobs.session import checkpoint_root
+from keyedjobs.storage import store
 
 
 def text_edges(lines: DataFrame, header: str = '"CITING","CITED"') -> DataFrame:
@@ -276,48 +277,49 @@ def pagerank(
     return x.select(F.col("id").alias("patent"), (F.col("x") / total).alias("rank"))
 
 
-def connected_components(spark: SparkSession, g: DataFrame, max_iterations: int = 500) -> DataFrame:
-    """Weakly connected components: (patent, component = smallest id, component_size).
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(id, component): every node of the undirected edges (u, v), with the smallest node it is connected to.
 
-    Each round takes the smallest label among a node's neighbours, then jumps
-    every label to its own label (pointer jumping), which shortens label
-    chains geometrically. The previous label rides along, so whether anything
-    changed is read from the round's checkpoint; it stops when nothing did.
+    Each round merges every node into the neighbour that comes first in a
+    random order, and carries on with the edges between merged nodes. That
+    removes a share of the nodes each time, also on long chains, so the
+    number of rounds grows with the logarithm of the number of nodes.
     """
-    g = materialize(g)
-    und = materialize(
-        g.select(F.col("citing").alias("u"), F.col("cited").alias("v"))
-        .unionByName(g.select(F.col("cited").alias("u"), F.col("citing").alias("v")))
-        .distinct()
-    )
-    labels = materialize(
-        und.groupBy("u").agg(F.min("v").alias("mv")).select(
-            F.col("u").alias("id"), F.least("u", "mv").alias("label")
-        )
-    )
-    for _ in range(max_iterations):
-        neighbour_min = (
-            und.join(labels.withColumnRenamed("id", "v"), "v")
-            .groupBy(F.col("u").alias("id"))
-            .agg(F.min("label").alias("nlabel"))
-        )
-        hopped = labels.join(neighbour_min, "id").select(
-            "id", F.col("label").alias("old"), F.least("label", "nlabel").alias("label")
+
+    def ordered(u: Column, v: Column) -> tuple[Column, Column]:
+        return F.least(u, v).alias("u"), F.greatest(u, v).alias("v")
+
+    rank = lambda c: F.struct(F.xxhash64(c).alias("order"), F.col(c).alias("id"))
+    edges = store(edges.select(*ordered(F.col("u"), F.col("v"))).distinct(), "component-edges")
+    merges = []
+    while not edges.isEmpty():
+        both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        merged = store(
+            both.groupBy("u").agg(F.min(rank("v")).alias("first"))
+            .select(F.col("u").alias("id"), F.least(rank("u"), F.col("first"))["id"].alias("into")),
+            "component-merges",
         )
-        targets = hopped.select(F.col("id").alias("label"), F.col("label").alias("label2"))
-        jumped = materialize(
-            hopped.join(targets, "label", "left").select(
-                "id", "old", F.least(F.col("label"), F.coalesce("label2", F.col("label"))).alias("label")
-            )
+        merges.append(merged)
+        ends = edges.join(merged.select(F.col("id").alias("u"), F.col("into").alias("a")), "u").join(
+            merged.select(F.col("id").alias("v"), F.col("into").alias("b")), "v"
         )
-        changed = not jumped.where(F.col("label") != F.col("old")).isEmpty()
-        labels = jumped.select("id", "label")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("patent"), F.col("label").alias("component"), "component_size"
-    )
+        edges = store(ends.where("a <> b").select(*ordered(F.col("a"), F.col("b"))).distinct(), "component-edges")
+    if not merges:
+        return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    roots = merges.pop().select("id", F.col("into").alias("root"))
+    while merges:
+        later = roots.select(F.col("id").alias("into"), F.col("root").alias("later"))
+        roots = merges.pop().join(later, "into", "left").select("id", F.coalesce("later", "into").alias("root"))
+    roots = store(roots, "component-roots")
+    smallest = store(roots.groupBy("root").agg(F.min("id").alias("component")), "component-smallest")
+    return roots.join(smallest, "root").select("id", "component")
+
+
+def connected_components(spark: SparkSession, g: DataFrame) -> DataFrame:
+    """Weakly connected components: (patent, component = smallest id, component_size)."""
+    labels = store(component_labels(g.select(F.col("citing").alias("u"), F.col("cited").alias("v"))), "components")
+    sizes = store(labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "component-sizes")
+    return labels.join(sizes, "component").select(F.col("id").alias("patent"), "component", "component_size")
 
 
 def citation_depth(spark: SparkSession, g: DataFrame, max_rounds: int = 100_000) -> DataFrame:
