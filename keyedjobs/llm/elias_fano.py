@@ -71,17 +71,19 @@ class EliasFano:
         if not self.size:
             return found
         high, low = (values >> U(self.low_bits)).astype(np.int64), values & U((1 << self.low_bits) - 1)
-        # Numbers with the same high part follow its zero; the search goes on while there are any left.
-        bit = np.where(high > 0, self.select(False, np.maximum(high - 1, 0)) + 1, 0)
-        open_ = np.arange(values.size)
+        # Numbers with the same high part stand between its zero and the one before; halve that range.
+        start = np.where(high > 0, self.select(False, np.maximum(high - 1, 0)) + 1 - high, 0)
+        end = self.select(False, high) - high
+        first, last, open_ = start, end.copy(), np.flatnonzero(start < end)
         while open_.size:
-            at = bit[open_] - high[open_]
-            there = (self.high[bit[open_] >> 6] >> (bit[open_] & 63).astype(np.uint64)) & U(1) == 1
-            open_, at = open_[there], at[there]
-            here = self.low_part(at)
-            found[open_[here == low[open_]]] = at[here == low[open_]]
-            open_ = open_[here < low[open_]]
-            bit[open_] += 1
+            middle = (first[open_] + last[open_]) >> 1
+            below = self.low_part(middle) < low[open_]
+            first[open_[below]] = middle[below] + 1
+            last[open_[~below]] = middle[~below]
+            open_ = open_[first[open_] < last[open_]]
+        there = np.flatnonzero(first < end)
+        hit = there[self.low_part(first[there]) == low[there]]
+        found[hit] = first[hit]
         return found
 
 
