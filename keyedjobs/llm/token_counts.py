@@ -83,7 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_column: str = "
             counts = pa.array(count(batch.column("text").to_pylist()), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), counts], ["digest", "n_tokens"])
 
-    counted = texts.select("digest", "text").mapInArrow(encode, "digest string, n_tokens bigint")
+    counted = texts.select("digest", "text").mapInArrow(encode, "digest string, n_tokens bigint").dropDuplicates(["digest"])
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
 
     counts = store(
