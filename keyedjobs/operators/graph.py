@@ -31,14 +31,14 @@ from keyedjobs.session import checkpoint_root
 from keyedjobs.storage import store
 
 
-def text_edges(lines: DataFrame, header: str = '"CITING","CITED"') -> DataFrame:
-    """(line_id, citing, cited) from lines with at least two comma fields, header excluded."""
+def text_edges(lines: DataFrame, header: str = '"CITING","CITED"', keep: tuple[str, ...] = ()) -> DataFrame:
+    """(line_id, citing, cited) and the columns ``keep`` from lines with at least two comma fields, header excluded."""
     f = comma_fields("line")
     return (
         lines.where(F.col("line") != header)
-        .select("line_id", f.alias("f"))
+        .select("line_id", *keep, f.alias("f"))
         .where(F.size("f") >= 2)
-        .select("line_id", F.get("f", 0).alias("citing"), F.get("f", 1).alias("cited"))
+        .select("line_id", *keep, F.get("f", 0).alias("citing"), F.get("f", 1).alias("cited"))
     )
 
 
@@ -154,7 +154,7 @@ def shared_neighbour_pairs(
         "b",
         (
             F.col("n_common")
-            + F.coalesce(F.size(F.array_intersect("hs_a", "hs_b")), F.lit(0))
+            + F.when(F.col("hs_a").isNotNull() & F.col("hs_b").isNotNull(), F.size(F.array_intersect("hs_a", "hs_b"))).otherwise(0)
         ).cast("bigint").alias("n_common"),
     )
     return scored.where(F.col("n_common") >= min_common)

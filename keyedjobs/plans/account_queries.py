@@ -154,6 +154,10 @@ def quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(account_id, city, occupation, valid_from, valid_to, line_id): profile states over arrival time."""
-    valid, _ = profiles(spark, base_dir, with_files=("arrived_at",))
+    """(account_id, city, occupation, valid_from, valid_to, line_id): profile states over arrival time.
+
+    Every delivery counts, since one that was replaced later was current before.
+    """
+    lines = Landing(spark, base_dir).visible_lines("profiles", ("arrived_at",))
+    valid, _ = parse_profiles(lines, HEADERS["profiles"], keep=("arrived_at",))
     return A.profile_history(valid)

@@ -21,6 +21,7 @@ def build_session(app_name: str = "keyedjobs", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)
@@ -41,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         registered = sc.getCheckpointDir()
         if registered:
             return registered.rstrip("/")
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="keyedjobs-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -34,10 +34,6 @@ LINE_TABLES = {
     "citations": "citation_lines",
 }
 
-# Above this many live files the file list is joined by shuffle instead of
-# being broadcast to every task.
-BROADCAST_FILE_LIMIT = 2_000_000
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table of a landing folder, stored as ``<base_dir>/<name>.parquet``."""
@@ -97,29 +93,10 @@ def clean_line(line: Column | str = "line", line_no: Column | str = "line_no") -
 def join_files(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
     """Join line rows to a set of files on file_id.
 
-    The file list is broadcast when its row count is below
-    ``BROADCAST_FILE_LIMIT`` (checked here), so the large line table is never
-    shuffled just to be filtered; past that it falls back to a shuffle join,
-    where adaptive execution splits a file that holds a large share of lines.
-    """
-    n_files = files.count()
-    side = F.broadcast(files) if n_files <= BROADCAST_FILE_LIMIT else files
-    return lines.join(side, "file_id", how)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan gives fewer tasks than cores.
-
-    A small table stored as one row group is read by a single task, which
-    would then also do all the tokenizing and parsing. When the scan has fewer
-    partitions than the default parallelism the rows are spread round-robin
-    (a cheap shuffle, since the input is small); a large input already has
-    many splits and is left as it is.
+    Spark chooses the join by the size in bytes of the file list, and splits
+    a file that holds a large share of the lines where it has to shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return lines.join(files, "file_id", how)
 
 
 def live_lines(
@@ -142,8 +119,7 @@ def live_lines(
     if not keep_null:
         rows = rows.where(F.col("line").isNotNull())
     joined = join_files(rows, live, "inner")
-    # De-duplication shuffles on line_id anyway, which spreads the rows.
-    out = (joined if dedupe else spread_small_input(joined)).withColumn("line", clean_line())
+    out = joined.withColumn("line", clean_line())
     out = out.select("line_id", "file_id", "line_no", "line", *with_files)
     return out.dropDuplicates(["line_id"]) if dedupe else out
 
@@ -173,6 +149,11 @@ class Landing:
         kw.setdefault("dedupe", dataset == "citations")
         return live_lines(self.lines(dataset), self.files, dataset, with_files, **kw)
 
+    def visible_lines(self, dataset: str, with_files: tuple[str, ...] = ()) -> DataFrame:
+        """Cleaned lines of all deliveries, also of those that a later delivery of the path replaced."""
+        files = self.files.where((F.col("dataset") == dataset) & ~is_hidden("path")).select("file_id", *with_files)
+        return join_files(self.lines(dataset).where(F.col("line").isNotNull()), files).withColumn("line", clean_line())
+
     def content_lines(self, dataset: str, with_files: tuple[str, ...] = ()) -> DataFrame:
         """Live lines of a delimited dataset without its header and empty lines."""
         return self.live_lines(dataset, with_files).where(

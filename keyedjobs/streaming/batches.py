@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -39,7 +39,9 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     full = f"{schema}, batch_id bigint, attempt string"
     try:
         rows = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full).drop("attempt")
     chosen = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
@@ -56,7 +58,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, in micro-batches, then stop (resumable)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-def latest_first(keys: list[str], order: list) -> Window:
-    return Window.partitionBy(*keys).orderBy(*order)

@@ -26,9 +26,6 @@ from keyedjobs.streaming.batches import (
 )
 
 HOUR_MICROS = 3600 * 1_000_000
-# Rows replayed under an already seen line_id arrive with their file, so
-# duplicates are looked for within this much arrival time.
-DEDUP_HORIZON = "1 day"
 
 
 def delivered_rows(
@@ -107,30 +104,54 @@ def read_late_files(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- citations
 
 
+def unseen_rows(batch: DataFrame, written: DataFrame, batch_id: int) -> DataFrame:
+    """Each line_id of a micro-batch once, without those that earlier batches have written.
+
+    A line is replayed with its file, so rows of other files are not looked
+    at. What a failed attempt at the same batch wrote does not count.
+    """
+    earlier = written.where(F.col("batch_id") < batch_id).select("file_id", "line_id")
+    return batch.dropDuplicates(["line_id"]).join(earlier, ["file_id", "line_id"], "left_anti")
+
+
+EDGE_LOG = "line_id bigint, file_id bigint, citing string, cited string"
+
+
 def run_reverse_citations(lines: DataFrame, files: DataFrame, out: str, checkpoint: str) -> None:
-    """Inbound adjacency lists; each micro-batch upserts the patents whose lists changed."""
-    rows = delivered_rows(lines, files, "citations").withWatermark("arrived_at", DEDUP_HORIZON)
-    edges = G.text_edges(rows.dropDuplicatesWithinWatermark(["line_id"]), HEADERS["citations"])
-    lists = edges.groupBy("cited").agg(F.collect_list("citing").alias("citing_ids"))
-    def sort(df: DataFrame) -> DataFrame:
-        return df.select("cited", F.sort_array("citing_ids").alias("citing_ids"))
+    """Log each streamed citation edge exactly once; ``read_reverse_citations`` builds the lists.
 
-    run_available(lists.writeStream.outputMode("update").foreachBatch(attempt_writer(out, sort)), checkpoint)
+    No list is kept between batches, so a patent that many others cite costs
+    a batch no more than its new edges, and files may arrive in any order.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_rows(batch, read_batches(batch.sparkSession, out, EDGE_LOG), batch_id)
+        edges = G.text_edges(new, HEADERS["citations"], keep=("file_id",))
+        write_attempt(edges.select("line_id", "file_id", "citing", "cited"), out, batch_id)
+
+    run_available(delivered_rows(lines, files, "citations").writeStream.foreachBatch(write), checkpoint)
 
 
 def read_reverse_citations(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out, "cited string, citing_ids array<string>"), ["cited"])
+    edges = read_batches(spark, out, EDGE_LOG)
+    return edges.groupBy("cited").agg(F.sort_array(F.collect_list("citing")).alias("citing_ids"))
+
+
+DEDUP_LOG = "line_id bigint, file_id bigint, line_no int, line string"
 
 
 def run_citation_dedup(lines: DataFrame, files: DataFrame, out: str, checkpoint: str) -> None:
     """Append each line_id of the streamed citation files to ``out`` exactly once, as stored."""
-    rows = delivered_rows(lines, files, "citations", clean=False).withWatermark("arrived_at", DEDUP_HORIZON)
-    unique = rows.dropDuplicatesWithinWatermark(["line_id"]).select("line_id", "file_id", "line_no", "line")
-    run_available(unique.writeStream.foreachBatch(attempt_writer(out)), checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_rows(batch, read_batches(batch.sparkSession, out, DEDUP_LOG), batch_id)
+        write_attempt(new.select("line_id", "file_id", "line_no", "line"), out, batch_id)
+
+    run_available(delivered_rows(lines, files, "citations", clean=False).writeStream.foreachBatch(write), checkpoint)
 
 
 def read_citation_dedup(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, "line_id bigint, file_id bigint, line_no int, line string").drop("batch_id")
+    return read_batches(spark, out, DEDUP_LOG).drop("batch_id")
 
 
 # ------------------------------------------------------------------ amounts
