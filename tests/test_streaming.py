@@ -194,3 +194,22 @@ def test_late_word_impact_counts_words_of_late_files(spark, scratch):
     base = write_landing(spark, f"{scratch}/landing", files, lines)
     got = sorted(tuple(r) for r in SQ.late_word_impact(spark, base).collect())
     assert got == [("late", 2, 2, 1.0), ("word", 1, 3, 1 / 3)]
+
+
+def test_citation_streams_keep_files_that_arrive_out_of_order(spark, scratch):
+    files = [(n, "citations", f"/landing/citations/f{n}", 0, hours) for n, hours in ((1, 240), (2, 120), (3, 264))]
+    base = write_landing(spark, f"{scratch}/landing", files, {1: ["5,1"], 2: ["6,1"], 3: ["7,1", "7,2"]})
+    manifest, lines = spark.read.parquet(f"{base}/source_files.parquet"), spark.read.parquet(f"{base}/citation_lines.parquet")
+    for n in (1, 2, 3):
+        stage(lines.unionByName(lines), f"{scratch}/in", [n])  # every row twice
+        S.run_reverse_citations(stream(spark, f"{scratch}/in"), manifest, f"{scratch}/lists", f"{scratch}/ck1")
+        S.run_citation_dedup(stream(spark, f"{scratch}/in"), manifest, f"{scratch}/rows", f"{scratch}/ck2")
+    assert rows(S.read_reverse_citations(spark, f"{scratch}/lists")) == [("1", ["5", "6", "7"]), ("2", ["7"])]
+    assert S.read_citation_dedup(spark, f"{scratch}/rows").count() == 4
+
+
+def test_profile_history_keeps_replaced_deliveries(spark, scratch):
+    files = [(1, "profiles", "/landing/profiles/a", 0, 1), (2, "profiles", "/landing/profiles/b", 0, 2), (3, "profiles", "/landing/profiles/a", 0, 3)]
+    base = write_landing(spark, f"{scratch}/landing", files, {1: ["7,Oslo,x"], 2: ["7,Rome,x"], 3: ["7,Oslo,x"]})
+    got = A.profile_history(spark, base).orderBy("valid_from").collect()
+    assert [r.city for r in got] == ["Oslo", "Rome", "Oslo"]
