@@ -28,6 +28,8 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ``n_repeat_words`` counts the words inside runs of eight words that occur
     twice or more in the text. Runs are compared by 64-bit hashes, which are
     doubled from one word to eight; only texts with a repeated hash are sorted.
+    The struct comes out of a generator, which keeps Spark from counting anew
+    for every later use of a count.
     """
     text, rest = F.coalesce(F.col(text_column), F.lit("")), F.lit(1 << 30)
     out = (
@@ -46,7 +48,7 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
         .withColumn("_starts", F.flatten(F.zip_with("_sorted", F.slice("_sorted", 2, rest), both)))
         .withColumn("_starts", F.sort_array(F.array_distinct("_starts")))
         .withColumn("_covered", F.zip_with("_starts", F.slice("_starts", 2, rest), step))
-        .withColumn("m", F.struct(*(count.cast("bigint").alias(name) for name, count in {
+        .withColumn("m", F.explode(F.array(F.struct(*(count.cast("bigint").alias(name) for name, count in {
             "n_words": F.size("_words"),
             "word_chars": F.length(F.array_join("_words", "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
@@ -56,7 +58,7 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
             "n_distinct_words": F.size(F.array_distinct("_words")),
             "n_exclaims": F.regexp_count(text, F.lit("[!?]")),
             "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
-        }.items())))
+        }.items())))))
         .drop("_words", "_lines", "_runs", "_sorted", "_starts", "_covered")
     )
 
@@ -87,6 +89,11 @@ def votes(m: Column) -> dict[str, Column]:
     }
 
 
+def named_votes(m: Column) -> Column:
+    """All votes on a document as an array of texts such as ``length 1``."""
+    return F.array(*(F.concat(F.lit(f"{rule} "), vote) for rule, vote in votes(m).items()))
+
+
 @dataclass(frozen=True)
 class VoteModel:
     """Log-odds of a good document before any vote, and what every vote of every rule adds.
@@ -97,11 +104,11 @@ class VoteModel:
     prior: float
     weights: dict[str, dict[int, float]]
 
-    def posterior(self, cast: dict[str, Column]) -> Column:
-        odds = F.lit(self.prior)
-        for rule, weight in self.weights.items():
-            odds = odds + F.when(cast[rule] == GOOD, weight[GOOD]).when(cast[rule] == BAD, weight[BAD]).otherwise(0.0)
-        return 1 / (1 + F.exp(-odds))
+    def posterior(self, cast: Column) -> Column:
+        """Probability of being good, given the votes as ``named_votes`` writes them."""
+        # One map instead of many numbers in the expression: Spark need not compile it again for every model.
+        weights = F.create_map(*(F.lit(x) for rule, by_vote in self.weights.items() for vote, weight in by_vote.items() for x in (f"{rule} {vote}", weight)))
+        return 1 / (1 + F.exp(-F.aggregate(cast, F.lit(self.prior), lambda odds, vote: odds + F.coalesce(F.try_element_at(weights, vote), F.lit(0.0)))))
 
 
 def fit_votes(measured: DataFrame, tolerance: float = 1e-3) -> VoteModel:
@@ -115,33 +122,32 @@ def fit_votes(measured: DataFrame, tolerance: float = 1e-3) -> VoteModel:
     table gives even odds. A good vote never counts against a document, nor a
     bad one for it: rules are taken to be no worse than chance.
     """
-    cast = votes(F.col("m"))
+    rules = list(votes(F.col("m")))
     patterns = store(
-        measured.where(~base_failed(F.col("m"))).select(*(vote.alias(rule) for rule, vote in cast.items())).groupBy(*cast).count().coalesce(1), "vote-patterns"
-    )
-    seen = {rule: F.col(rule) for rule in cast}
-    good = F.when(F.least(*seen.values()) == BAD, 0.1).otherwise(0.9)
+        measured.where(~base_failed(F.col("m"))).groupBy(named_votes(F.col("m")).alias("cast")).count().coalesce(1), "vote-patterns"
+    ).coalesce(1)
+    good = F.when(F.exists("cast", lambda vote: vote.endswith(f" {BAD}")), 0.1).otherwise(0.9)
     before: list[float] = []
     while True:
-        sums = patterns.select("count", *seen, good.alias("good")).agg(
-            *(
-                F.coalesce(F.sum(F.when(F.col(rule) == vote, F.col("count") * belief)), F.lit(0.0)).alias(f"{rule} {vote} {side}")
-                for rule in cast for vote in (GOOD, BAD, ABSTAIN)
-                for side, belief in (("good", F.col("good")), ("bad", 1 - F.col("good")))
-            )
-        ).first()
+        counted = (
+            patterns.select("count", good.alias("good"), F.explode("cast").alias("vote"))
+            .groupBy("vote").agg(F.sum(F.col("count") * F.col("good")).alias("good"), F.sum(F.col("count") * (1 - F.col("good"))).alias("bad"))
+            .collect()  # three votes a rule at most
+        )
+        sums = {f"{rule} {vote} {side}": 0.0 for rule in rules for vote in (GOOD, BAD, ABSTAIN) for side in ("good", "bad")}
+        sums |= {f"{row['vote']} {side}": row[side] for row in counted for side in ("good", "bad")}
         total = {side: 1 + sum(sums[f"length {vote} {side}"] for vote in (GOOD, BAD, ABSTAIN)) for side in ("good", "bad")}
         cast_by = lambda rule, side: sums[f"{rule} {GOOD} {side}"] + sums[f"{rule} {BAD} {side}"]
         rate = lambda rule, vote, side: (sums[f"{rule} {vote} {side}"] + 1) / (cast_by(rule, side) + 2)
         ratio = lambda rule, vote: math.log(rate(rule, vote, "good") / rate(rule, vote, "bad"))
         model = VoteModel(
             math.log(total["good"] / total["bad"]),
-            {rule: {GOOD: max(0.0, ratio(rule, GOOD)), BAD: min(0.0, ratio(rule, BAD))} for rule in cast},
+            {rule: {GOOD: max(0.0, ratio(rule, GOOD)), BAD: min(0.0, ratio(rule, BAD))} for rule in rules},
         )
-        now = [rate(rule, BAD, side) for rule in cast for side in ("good", "bad")]
+        now = [rate(rule, BAD, side) for rule in rules for side in ("good", "bad")]
         if before and max(abs(a - b) for a, b in zip(before, now)) <= tolerance:
             return model
-        before, good = now, model.posterior(seen)
+        before, good = now, model.posterior(F.col("cast"))
 
 
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -152,7 +158,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     measured = store(measure(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))).select("id", "m"), "quality-measures")
     model = fit_votes(measured)
-    judged = measured.withColumn("base_failed", base_failed(F.col("m"))).withColumn("quality", model.posterior(votes(F.col("m"))))
+    judged = measured.withColumn("base_failed", base_failed(F.col("m"))).withColumn("quality", model.posterior(named_votes(F.col("m"))))
     counts = [F.col(f"m.{name}") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select(
         F.col("id").alias(id_column), *counts, "base_failed", (~F.col("base_failed") & (F.col("quality") >= 0.5)).alias("kept"), "quality"
@@ -163,7 +169,7 @@ def keep_good(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that are judged good, with all their columns."""
     texts = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_column).alias("text"))
     model = fit_votes(measure(texts.select("text")))
-    good = ~base_failed(F.col("m")) & (model.posterior(votes(F.col("m"))) >= 0.5)
+    good = ~base_failed(F.col("m")) & (model.posterior(named_votes(F.col("m"))) >= 0.5)
     return measure(texts).where(good).select("doc.*")
 
 
