@@ -232,7 +232,6 @@ def pagerank(
     g: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    max_iterations: int = 500,
 ) -> DataFrame:
     """Stationary PageRank of G (arcs citing -> cited), dangling rank spread uniformly.
 
@@ -258,7 +257,7 @@ def pagerank(
         .distinct()
     )
     x = materialize(nodes.withColumn("x", F.lit(1.0)))
-    for _ in range(max_iterations):
+    while True:
         flow = (
             arcs.join(x, "id")
             .groupBy(F.col("dst").alias("id"))
@@ -322,7 +321,7 @@ def connected_components(spark: SparkSession, g: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("id").alias("patent"), "component", "component_size")
 
 
-def citation_depth(spark: SparkSession, g: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def citation_depth(spark: SparkSession, g: DataFrame) -> DataFrame:
     """Longest chain of citations from each patent down to patents citing nothing.
 
     Patents citing nothing have depth 0; otherwise depth is one more than the
@@ -341,7 +340,7 @@ def citation_depth(spark: SparkSession, g: DataFrame, max_rounds: int = 100_000)
     )
     level = materialize(nodes.join(pending, "patent", "left_anti").withColumn("depth", F.lit(0)))
     settled = [level]
-    for _ in range(max_rounds):
+    while True:
         reached = (
             arcs.join(level.select(F.col("patent").alias("cited"), "depth"), "cited")
             .groupBy(F.col("citing").alias("patent"))
