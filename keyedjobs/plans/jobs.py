@@ -12,6 +12,8 @@ Jobs:
 * ``equi_join IN1 I1 IN2 I2 OUT``  -- ``key<TAB>left_line,right_line`` as one file
 * ``reverse_citations IN OUT``     -- ``cited<TAB>a, b, ...``
 * ``ingest DATASET IN OUT``        -- typed parquet table and quarantine table
+
+With ``--text-files``, IN of the first three names plain text files instead.
 """
 
 from __future__ import annotations
@@ -24,23 +26,29 @@ from pyspark.sql import functions as F
 
 from keyedjobs.operators import graph as G
 from keyedjobs.operators import joins as J
+from keyedjobs.operators import words as W
 from keyedjobs.operators.ingest import parse_amounts, parse_citations, parse_profiles
 from keyedjobs.plans import text_queries
 from keyedjobs.session import build_session
 from keyedjobs.sources.landing import HEADERS, Landing
-from keyedjobs.sources.text_files import write_kv_text
+from keyedjobs.sources.text_files import read_lines, write_kv_text
 
 
-def run_word_count(spark: SparkSession, in_dir: str, out_dir: str) -> None:
-    write_kv_text(text_queries.word_count_job(spark, in_dir), out_dir, "word", "n")
+def run_word_count(spark: SparkSession, in_dir: str, out_dir: str, text_files: bool = False) -> None:
+    if text_files:
+        counts = W.word_count(W.tokenize(read_lines(spark, in_dir), keep=(), positions=False))
+    else:
+        counts = text_queries.word_count_job(spark, in_dir)
+    write_kv_text(counts, out_dir, "word", "n")
 
 
-def run_anagram_count(spark: SparkSession, in_dir: str, out_dir: str) -> None:
-    write_kv_text(text_queries.anagram_count_job(spark, in_dir), out_dir, "signature", "n_words")
+def run_anagram_count(spark: SparkSession, in_dir: str, out_dir: str, text_files: bool = False) -> None:
+    counts = W.anagram_count(read_lines(spark, in_dir)) if text_files else text_queries.anagram_count_job(spark, in_dir)
+    write_kv_text(counts, out_dir, "signature", "n_words")
 
 
-def run_anagram_list(spark: SparkSession, in_dir: str, out_dir: str) -> None:
-    lists = text_queries.anagram_list_job(spark, in_dir)
+def run_anagram_list(spark: SparkSession, in_dir: str, out_dir: str, text_files: bool = False) -> None:
+    lists = W.anagram_list(read_lines(spark, in_dir)) if text_files else text_queries.anagram_list_job(spark, in_dir)
     write_kv_text(lists, out_dir, "signature", F.array_join("words", ","))
 
 
@@ -86,6 +94,8 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
+        if name != "reverse_citations":
+            p.add_argument("--text-files", action="store_true", help="input is plain text files, not a landing folder")
     p = sub.add_parser("equi_join")
     p.add_argument("left_input")
     p.add_argument("left_index", type=int)
@@ -101,11 +111,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"keyedjobs-{args.job}")
     try:
         if args.job == "word_count":
-            run_word_count(spark, args.input, args.output)
+            run_word_count(spark, args.input, args.output, args.text_files)
         elif args.job == "anagram_count":
-            run_anagram_count(spark, args.input, args.output)
+            run_anagram_count(spark, args.input, args.output, args.text_files)
         elif args.job == "anagram_list":
-            run_anagram_list(spark, args.input, args.output)
+            run_anagram_list(spark, args.input, args.output, args.text_files)
         elif args.job == "reverse_citations":
             skipped = run_reverse_citations(spark, args.input, args.output)
             print(f"malformed lines skipped: {skipped}", file=sys.stderr)

@@ -77,3 +77,13 @@ def test_ingest_job_writes_typed_and_quarantine(spark, scratch):
     assert sorted(r.account_id for r in typed.collect()) == [123, 123, 123]
     assert sorted(r.line for r in bad.collect()) == ["", " 9,Dee,1"]
     assert os.path.isdir(f"{scratch}/ia/typed")
+
+
+def test_word_and_anagram_jobs_read_plain_text(spark, scratch):
+    os.makedirs(f"{scratch}/plain")
+    with open(f"{scratch}/plain/a.txt", "wb") as f:  # made up: a byte-order mark and both line ends
+        f.write("\ufeffstop pots\r\nstop it\n".encode())
+    want = {"word_count": ["it\t1", "pots\t1", "stop\t2"], "anagram_count": ["opst\t2"], "anagram_list": ["opst\tpots,stop"]}
+    for job, lines in want.items():
+        assert jobs.main([job, "--text-files", f"{scratch}/plain", f"{scratch}/{job}"]) == 0
+        assert out_lines(f"{scratch}/{job}")[1] == lines
