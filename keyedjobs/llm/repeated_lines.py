@@ -4,9 +4,11 @@ The lines of all documents form one long sequence of line numbers, equal lines
 having equal numbers. Its suffixes are sorted by prefix doubling: an order by
 the first 1, 2, 4, ... lines gives the order by twice as many. Suffixes that
 share enough lines to hold ``min_words`` words form an interval of the suffix
-array; all but the first in the corpus begin a later copy. What these copies
-cover together are the maximal repeated runs, and they are deleted. Sorting
-ends at the depth that the longest such interval needs.
+array; all but the first in the corpus begin a later copy. Compared are the
+shortest such run from every line and the shortest one up to every line. Any
+longer run is covered by those inside it, so the copies found cover together
+the maximal repeated runs, and they are deleted. There are at most two runs per
+line. Sorting ends at the depth that the longest of them needs.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from keyedjobs.storage import store
 
 
 def line_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line with a word: its number among these (at), its digest in two halves, and the
-    lines from there on that hold ``min_words`` words (lines; null if the text ends before), which
-    span the lines ``first`` to ``last`` of the text, counted from 0.
+    """One row per line with a word: its number among these (at), in the text (first, from 0), and its digest in two halves.
+
+    The shortest run from there on that holds ``min_words`` words has ``least``
+    lines (null if the text ends before). Runs of up to ``most`` lines hold
+    fewer words without their first line, so no shorter one ends where they do.
     """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,21 +44,24 @@ def line_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
                         held += lines[end][1]
                         end += 1
                     digest = xxhash.xxh3_128_digest(line)
-                    full = held >= min_words
+                    least = end - at if held >= min_words else None
+                    held -= words
+                    while end < len(lines) and held + lines[end][1] < min_words:
+                        held += lines[end][1]
+                        end += 1
                     rows.append((
                         n, at, int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True),
-                        end - at if full else None, first, lines[end - 1][0],
+                        least, end - at, first,
                     ))
-                    held -= words
             n, *columns = zip(*rows) if rows else [()] * 7
             types = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc").take(pa.array(n, pa.int32())), *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["doc", "at", "a", "b", "lines", "first", "last"],
+                ["doc", "at", "a", "b", "least", "most", "first"],
             )
 
     doc = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(suffixes, f"doc {doc}, at int, a bigint, b bigint, lines int, first int, last int")
+    return docs.mapInArrow(suffixes, f"doc {doc}, at int, a bigint, b bigint, least int, most int, first int")
 
 
 def ranked(suffixes: DataFrame, a: str, b: str) -> DataFrame:
@@ -70,11 +77,13 @@ def ranked(suffixes: DataFrame, a: str, b: str) -> DataFrame:
 def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc, first, last): runs of lines with ``min_words`` words that occur earlier in the corpus."""
     suffixes, depth, copies = ranked(line_suffixes(docs, min_words).distinct(), "a", "b"), 1, None
+    suffixes = suffixes.withColumn("last", F.col("first"))  # where the lines compared so far end
     while True:
-        ahead = suffixes.select("doc", F.col("at").alias("to"), F.col("rank").alias("next"))
+        ahead = suffixes.select("doc", F.col("at").alias("to"), F.col("rank").alias("next"), "last")
         # Two ranks by depth lines, overlapping as needed, compare runs of depth to 2 * depth - 1 lines.
         runs = store(
-            suffixes.where(F.col("lines").between(depth, 2 * depth - 1))
+            suffixes.where((F.col("least") < 2 * depth) & (F.col("most") >= depth))
+            .select("doc", "at", "rank", "first", F.explode(F.sequence(F.greatest("least", F.lit(depth)), F.least("most", F.lit(2 * depth - 1)))).alias("lines"))
             .withColumn("to", F.col("at") + F.col("lines") - depth).join(ahead, ["doc", "to"]),
             "line-runs",
         )
@@ -85,9 +94,9 @@ def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
         )
         found = runs.join(firsts, interval).where(F.struct("doc", "at") != F.col("original")).select("doc", "first", "last")
         copies = found if copies is None else copies.unionByName(found)
-        if suffixes.where(F.col("lines") >= 2 * depth).isEmpty():
+        if suffixes.where((F.col("least") > 0) & (F.col("most") >= 2 * depth)).isEmpty():
             return copies
-        suffixes = ranked(suffixes.withColumn("to", F.col("at") + depth).join(ahead, ["doc", "to"]).drop("to"), "rank", "next")
+        suffixes = ranked(suffixes.drop("last").withColumn("to", F.col("at") + depth).join(ahead, ["doc", "to"]).drop("to"), "rank", "next")
         depth *= 2
 
 

@@ -96,7 +96,7 @@ def test_votes_separate_poor_texts(spark):
 
 def test_repeated_passages(docs, rows, empty):
     got = {r.doc_id: r for r in repeated_lines.delete_repeated_lines(docs).collect() if r.doc_id is not None}
-    seen = {(PROSE[3],)}  # a null id sorts first
+    seen = {(PROSE[3],)}  # a null id sorts first; all runs of enough words count, however long
     for doc_id, text, *_ in rows[:-2]:
         lines = (text or "").split("\n")
         full = [k for k, line in enumerate(lines) if words(line)]
@@ -110,7 +110,6 @@ def test_repeated_passages(docs, rows, empty):
                     if run in seen:
                         deleted.update(range(full[a], full[b] + 1))
                     seen.add(run)
-                    break
         left = "\n".join(line for k, line in enumerate(lines) if k not in deleted)
         assert (got[doc_id].text, got[doc_id].deleted_lines) == (text if text is None else left, len(deleted)), doc_id
     assert repeated_lines.delete_repeated_lines(empty).count() == 0
@@ -122,6 +121,15 @@ def test_passages_of_many_short_lines(spark):
     assert [r.text for r in got.orderBy("doc_id").collect()] == ["a\n" + poem, "b", "line number 7"]
 
 
+def test_copies_go_to_their_last_line(spark):
+    """Made-up lines: the last ones hold too few words to begin, or end, a shortest run."""
+    lines = [" ".join(f"l{k}w{n}" for n in range(size)) for k, size in enumerate([7, 25, 25, 3, 4])]
+    short = [f"s{n}" for n in range(40)]
+    texts = ["\n".join(lines), "\n".join(lines), "\n".join(["new", *lines, "", "end"]), PROSE[0] + "\n" + "\n".join(short), "\n".join([PROSE[0], *short[:30], "end"])]
+    got = repeated_lines.delete_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert [r.text for r in got.orderBy("doc_id").collect()] == [texts[0], "", "new\n\nend", texts[3], "end"]
+
+
 def test_leaks_are_found_also_reordered(spark, docs, empty):
     item = [f"q{n}" for n in range(40)]
     items = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None), (None, PROSE[0]), (1, " ".join(item))], "item_id int, text string")
