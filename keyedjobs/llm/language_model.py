@@ -144,8 +144,11 @@ def score_texts(docs: DataFrame, train: str, strength: float = 2000.0, id_column
         own = np.bincount(word[learned], minlength=words.size)
         count = np.maximum(lookup(often, words), own)  # a frequent word is only partly here
         base = (count + 0.1) / (total + 0.1 * (distinct + 1))
-        keys, n = np.unique((word[learned].astype(np.uint64) << np.uint64(32)) | previous[learned], return_counts=True)
+        # A frequent pair is only partly here, too, and all of it that was learned may be in other groups.
+        chosen = learned | (lookup(often_pairs, pair_keys(tokens, previous)) > 0)
+        keys, pair = np.unique((word[chosen].astype(np.uint64) << np.uint64(32)) | previous[chosen], return_inverse=True)
         parent, child = (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
+        n = np.bincount(pair[learned[chosen]], minlength=keys.size)
         n = np.maximum(n, lookup(often_pairs, pair_keys(words[parent], child)))
         trie = BigramTrie(parent, child, np.log10(n + strength * base[parent]), words.size)
         together = trie.scores(word, previous, np.log10(strength * base)[word])

@@ -163,6 +163,16 @@ def test_bigram_scores(docs, rows, empty):
     assert language_model.score_texts(empty, "true").count() == 0
 
 
+def test_scores_do_not_depend_on_groups(spark, monkeypatch):
+    """Made-up corpus: one long text has every learned occurrence of a pair that many others hold."""
+    texts = [(0, "a b " * 2000)] + [(n, f"a b c{n}") for n in range(1, 60)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string").coalesce(1)
+    scores = lambda: {r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(docs, "doc_id = 0", strength=5.0).collect()}
+    expected = scores()
+    monkeypatch.setattr(language_model, "GROUP_TOKENS", 400)
+    assert scores() == pytest.approx(expected, abs=1e-4)  # each token has a rounded score
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_token_counts_come_from_the_cache(spark, docs, rows, empty, scratch, name):
     path, cache = os.path.join(os.environ["TOKENIZER_DIR"], name), f"{scratch}/cache"
