@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, Normalizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,28 +43,20 @@ def _sparse(size, idx, val):
 def file_topics(
     file_word_counts: DataFrame,
     n_topics: int = 8,
-    vocabulary_size: int = 2000,
+    n_features: int = 1 << 18,
     seed: int = 42,
 ) -> DataFrame:
     """Cluster files into topics by TF-IDF of their word counts: (file_id, topic).
 
-    The vocabulary is the ``vocabulary_size`` words found in most files, so a
+    Every word counts: words are hashed into ``n_features`` features, so a
     file's vector never has more entries than that, however large the file.
     Vectors are TF-IDF weighted and L2-normalised before k-means; with fewer
     files than ``n_topics`` there are as many topics as files.
     """
-    doc_freq = file_word_counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    order = [F.col("df").desc(), F.col("word")]
-    vocab = doc_freq.orderBy(*order).limit(vocabulary_size).withColumn(
-        "idx", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int")
-    )
-    size = vocab.select(F.count(F.lit(1))).first()[0]
-    # The vocabulary has at most ``vocabulary_size`` rows, so it is broadcast.
-    entries = file_word_counts.join(F.broadcast(vocab.select("word", "idx")), "word", "left")
-    # A file whose words are all outside the vocabulary keeps an empty vector.
+    feature = F.pmod(F.xxhash64("word"), F.lit(n_features)).cast("int")
+    entries = file_word_counts.groupBy("file_id", feature.alias("idx")).agg(F.sum("n").alias("n"))
     vectors = entries.groupBy("file_id").agg(
-        _sparse(F.lit(max(size, 1)), F.collect_list("idx"), F.collect_list(F.when(F.col("idx").isNotNull(), F.col("n"))))
-        .alias("tf")
+        _sparse(F.lit(n_features), F.collect_list("idx"), F.collect_list("n")).alias("tf")
     )
     # k-means needs at least as many files as topics.
     k = max(1, min(n_topics, vectors.count()))

@@ -25,6 +25,14 @@ def test_identical_files_share_a_topic(spark):
     assert topics[1] == topics[2] and topics[3] == topics[4] and topics[1] != topics[3]
 
 
+def test_files_that_differ_in_rare_words_have_different_topics(spark):
+    common = [(f, f"common{w}", 1) for f in range(1, 5) for w in range(2000)]
+    rare = [(f, f"{'x' if f < 3 else 'y'}{w}", 1) for f in range(1, 5) for w in range(5)]
+    counts = spark.createDataFrame(common + rare, "file_id int, word string, n bigint")
+    topics = {r.file_id: r.topic for r in M.file_topics(counts, n_topics=2).collect()}
+    assert topics[1] == topics[2] and topics[3] == topics[4] and topics[1] != topics[3]
+
+
 def test_every_live_text_file_with_tokens_gets_a_topic(spark, data_root):
     base = f"{data_root}/sf0.001"
     with_tokens = {r.file_id for r in T.word_count_by_file(spark, base).select("file_id").distinct().collect()}
