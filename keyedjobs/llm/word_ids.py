@@ -19,9 +19,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def byte_classes(separators: bytes) -> np.ndarray:
-    """A number for every byte: 0 for separators, the same for a letter in either case, else its own."""
-    folded = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+def byte_classes(separators: bytes, fold: bool = True) -> np.ndarray:
+    """A number for every byte: 0 for separators, with ``fold`` the same for a letter in either case, else its own."""
+    own = bytes(range(256))
+    folded = np.frombuffer(own.lower() if fold else own, np.uint8)
     classes = mixed((folded.astype(np.uint64) + np.uint64(1)) * np.uint64(FACTOR))
     classes[list(separators)] = 0
     return classes
@@ -34,32 +35,37 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def word_ids(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words of ``texts`` in order, and every text's number of words.
+def byte_runs(texts: pa.Array, classes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of bytes, in order: ids, starts and ends.
 
-    An id is a polynomial hash of the word's bytes, taken from running sums
-    over the whole column. Two of a billion words share an id with a chance
-    of about one in ten. Null texts have no words.
+    Neighbours stay in one run if their ``kinds`` have a common bit; bytes of
+    kind 0 are in no run. After the runs come every text's number of runs, and the bytes that starts and
+    ends refer to. An id is a polynomial hash of the run's bytes, taken from
+    running sums over the whole column. Two of a billion runs share an id with
+    a chance of about one in ten. Null texts have no runs.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     if not data.size:
-        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
-    values = classes[data]
-    inside = np.zeros(data.size + 1, bool)
-    inside[:-1] = values != 0
-    before = np.zeros(data.size + 1, bool)
-    before[1:] = inside[:-1]
-    before[bounds] = False  # a text ends the word at its end
-    starts = np.flatnonzero(inside & ~before)
-    after = np.zeros(data.size, bool)
-    after[:-1] = inside[1:-1]
-    after[bounds[bounds > 0] - 1] = False
-    ends = np.flatnonzero(inside[:-1] & ~after) + 1
+        none = np.empty(0, np.int64)
+        return np.empty(0, np.uint64), none, none, np.zeros(len(texts), np.int64), data
+    kind = np.zeros(data.size + 2, np.uint8)
+    kind[1:-1] = kinds[data]
+    edge = (kind[1:] & kind[:-1] == 0) & (kind[1:] | kind[:-1] > 0)
+    edge[bounds] = True  # a text ends the run at its end
+    edges = np.flatnonzero(edge)
+    own = kind[edges[:-1] + 1] != 0
+    starts, ends = edges[:-1][own], edges[1:][own]
     up, down = powers(1 << (data.size - 1).bit_length())
     sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum(values * up[: data.size], out=sums[1:])
+    np.cumsum(classes[data] * up[: data.size], out=sums[1:])
     ids = mixed((sums[ends] - sums[starts]) * down[starts])
-    return ids, np.diff(np.searchsorted(starts, bounds))
+    return ids, starts, ends, np.diff(np.searchsorted(starts, bounds)), data
+
+
+def word_ids(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words of ``texts`` in order, and every text's number of words."""
+    ids, _, _, counts, _ = byte_runs(texts, classes, classes != 0)
+    return ids, counts
