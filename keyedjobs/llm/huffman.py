@@ -54,33 +54,43 @@ class Code:
         used = int(room.sum())
         self.symbol_at[:used], self.length_at[:used] = np.repeat(symbols, room), np.repeat(lengths, room)
 
-    def encode(self, symbols: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The codes one after another, padded to whole 64-bit words, and the bit at which every stretch begins."""
-        if not symbols.size:
-            return b"", np.empty(0, np.int64)
+    def encode(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The codes of texts with ``sizes`` symbols each, every text in 64-bit words of its own.
+
+        Returns the words, each text's number of them, the bit of its text at
+        which every stretch begins, and each text's number of stretches.
+        """
         lengths = self.length_of[symbols].astype(np.int64)
-        ends = np.cumsum(lengths)
-        starts = ends - lengths
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        last = np.cumsum(sizes)
+        first = last - sizes
+        n_words = ends[last] - ends[first] + 63 >> 6
+        moved = 64 * (np.cumsum(n_words) - n_words) - ends[first]
+        starts = ends[:-1] + np.repeat(moved, sizes)
         word, free = starts >> 6, 64 - (starts & 63) - lengths  # bits left in the word after the code
         codes = self.code_of[symbols].astype(np.uint64)
-        out = np.zeros(int(ends[-1] + 63 >> 6) + 1, np.uint64)
-        own = np.where(free >= 0, codes << np.maximum(free, 0).astype(np.uint64), codes >> np.maximum(-free, 0).astype(np.uint64))
-        firsts = np.flatnonzero(np.diff(word, prepend=-1))  # a code begins in every word
-        out[word[firsts]] = np.bitwise_or.reduceat(own, firsts)
-        over = np.flatnonzero(free < 0)
-        out[word[over] + 1] |= codes[over] << (64 + free[over]).astype(np.uint64)
-        return out[:-1].astype(">u8").tobytes(), starts[::STRETCH]
+        out = np.zeros(int(n_words.sum()) + 1, ">u8")
+        if symbols.size:
+            own = np.where(free >= 0, codes << np.maximum(free, 0).astype(np.uint64), codes >> np.maximum(-free, 0).astype(np.uint64))
+            firsts = np.flatnonzero(np.diff(word, prepend=-1))
+            out[word[firsts]] = np.bitwise_or.reduceat(own, firsts)
+            over = np.flatnonzero(free < 0)
+            out[word[over] + 1] |= codes[over] << (64 + free[over]).astype(np.uint64)
+        n_stretches = -(-sizes // STRETCH)
+        before = np.cumsum(n_stretches) - n_stretches
+        at = np.repeat(first - STRETCH * before, n_stretches) + STRETCH * np.arange(n_stretches.sum())
+        return out[:-1], n_words, ends[at] - np.repeat(ends[first], n_stretches), n_stretches
 
-    def decode(self, blocks: list[tuple[bytes, np.ndarray, int]]) -> np.ndarray:
-        """The symbols of blocks of (codes, checkpoints, number of symbols), one after another.
+    def decode(self, texts: list[tuple[bytes, np.ndarray, int]]) -> np.ndarray:
+        """The symbols of texts of (codes, stretches, number of symbols), one after another.
 
         All stretches are read side by side: each step looks up the next code
         of every stretch in the table.
         """
-        begins = np.cumsum([0, *(len(bits) for bits, _, _ in blocks)]) * 8
-        words = np.frombuffer(b"".join(bits for bits, _, _ in blocks) + bytes(8 * (2 + STRETCH * self.width // 64)), ">u8").astype(np.uint64)
-        at = np.concatenate([[], *(begin + checkpoints for begin, (_, checkpoints, _) in zip(begins, blocks))]).astype(np.int64)
-        sizes = np.concatenate([[], *(np.minimum(STRETCH, n - STRETCH * np.arange(checkpoints.size)) for _, checkpoints, n in blocks)])
+        begins = np.cumsum([0, *(len(bits) for bits, _, _ in texts)]) * 8
+        words = np.frombuffer(b"".join(bits for bits, _, _ in texts) + bytes(8 * (2 + STRETCH * self.width // 64)), ">u8").astype(np.uint64)
+        at = np.concatenate([[], *(begin + stretches for begin, (_, stretches, _) in zip(begins, texts))]).astype(np.int64)
+        sizes = np.concatenate([[], *(np.minimum(STRETCH, n - STRETCH * np.arange(stretches.size)) for _, stretches, n in texts)])
         symbols = np.empty((at.size, STRETCH), np.uint32)
         for step in range(STRETCH):
             word, shift = at >> 6, (at & 63).astype(np.uint64)

@@ -1,9 +1,9 @@
 """Write the token ids of a corpus compactly, in the order of the documents, and read them back.
 
 All ids of the corpus are counted first; a canonical Huffman code with lengths
-limited for decoding by table is made from the counts. The ids are then written
-in blocks of whole documents. A block has the bit offset of every 128th id, so
-that it can be read alone and from many places at once.
+limited for decoding by table is made from the counts. Every document is then a
+block of its own, with the bit offset of every 128th id, so that it can be read
+alone and from many places at once.
 
 A folder of token files holds two Parquet tables: ``code``, with the code
 length of every id that occurs, and ``blocks``.
@@ -29,7 +29,6 @@ from keyedjobs.llm.huffman import Code, code_lengths
 from keyedjobs.llm.word_ids import BLANKS, byte_classes, byte_runs
 from keyedjobs.session import fresh_folder
 
-BLOCK_IDS = 1 << 16
 MAX_KNOWN_IDS = 1 << 24  # ids of runs of text that a Python worker remembers
 SPARE_BITS = 4  # code lengths may exceed those of equally long codes by so much
 
@@ -55,16 +54,22 @@ class RunEncoder:
         self.tokenizer = tokenizers.Tokenizer.from_str(content.decode("utf-8"))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = "".join(token["content"] for token in json.loads(content).get("added_tokens", []))
+        added = [token["content"] for token in json.loads(content).get("added_tokens", [])]
         # Letters and other signs are cut apart, but for apostrophes, special tokens and bytes beyond ASCII, which go with both.
-        self.kinds = np.array([3 if b >= 128 or chr(b) in f"'{special}" else 1 if chr(b).isalpha() else 2 for b in range(256)], np.uint8)
+        letter = lambda b: b < 128 and chr(b).isalpha()
+        self.kinds = np.array([1 if letter(b) else 3 if b >= 128 or chr(b) in f"'{''.join(added)}" else 2 for b in range(256)], np.uint8)
         self.kinds[list(BLANKS)] = 0
         apart = lambda text, *runs: self.ids(text) == [n for run in runs for n in self.ids(run)]
         if not apart("Ab.c12d(ab", "Ab", ".", "c", "12", "d", "(", "ab"):
             self.kinds = np.minimum(self.kinds, 1)
         if not apart("Ab \n c", "Ab", "c"):
             self.kinds = np.ones(256, np.uint8)
-        self.classes = byte_classes(b"", fold=self.ids("AbZ") == self.ids("abz"))
+        self.fold = self.ids("AbZ") == self.ids("abz")
+        self.classes = byte_classes(b"", self.fold)
+        # Where the first stages leave letters alone, words of plain letters can go straight to the model, which is much faster.
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        model_ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        self.plain = self.ids(letters) == model_ids and not any(token.isalpha() for token in added)
         self.forget()
 
     def ids(self, text: str) -> list[int]:
@@ -76,7 +81,12 @@ class RunEncoder:
 
     def learn(self, runs: np.ndarray, texts: list[str]) -> None:
         """Remember the ids of new ``runs``, which are sorted."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self.fold:
+            texts = [text.lower() if text.isascii() else text for text in texts]
+        straight = [self.plain and text.isascii() and text.isalpha() and text.islower() for text in texts]
+        others = iter(self.tokenizer.encode_batch_fast([text for text, model in zip(texts, straight) if not model], add_special_tokens=False))
+        tokenize = self.tokenizer.model.tokenize
+        encoded = [[token.id for token in tokenize(text)] if model else next(others).ids for text, model in zip(texts, straight)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         starts = self.flat.size + np.cumsum(sizes) - sizes
         self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())])
@@ -118,51 +128,63 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int, id
     with open(tokenizer, "rb") as file:
         content = file.read()
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    id_type = docs.schema["id"].dataType.simpleString()
+    n_ids = max(end + 1, load_encoder(content).tokenizer.get_vocab_size())
+    number = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 4 << 20):
-            yield batch, *load_encoder(content).encode(batch.column("text"), end)
+            ids, sizes = load_encoder(content).encode(batch.column("text"), end)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), binaries(ids.astype(number), sizes)], ["id", "ids"])
+
+    # Tokenizing costs most, so it is done once. Compressed well, since all ids pass through shared storage.
+    path = fresh_folder(docs.sparkSession, "token-ids")
+    docs.mapInArrow(tokenize, f"id {id_type}, ids binary").write.option("compression", "zstd").parquet(path)
+    tokenized = docs.sparkSession.read.schema(f"id {id_type}, ids binary").parquet(path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for _, ids, _ in encoded(batches):
-            seen = np.bincount(ids)
-            total = np.pad(total, (0, max(0, seen.size - total.size)))
+        total = np.zeros(n_ids, np.int64)
+        for batch in text_slices(batches, "ids"):
+            seen = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), number))
             total[: seen.size] += seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["token", "n"])
 
     # One row for each id that occurs: no more than the tokenizer has.
-    counts = docs.select("text").mapInArrow(count, "token int, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    counts = tokenized.select("ids").mapInArrow(count, "token int, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     tokens, n = (counts.column(name).to_numpy() for name in ("token", "n"))
     lengths = code_lengths(n, tokens.size.bit_length() + SPARE_BITS)
     table = pa.table({"token": pa.array(tokens, pa.int32()), "bits": pa.array(lengths, pa.int32())})
     docs.sparkSession.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/code")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, part, before = Code(tokens, lengths), TaskContext.get().partitionId(), 0
-        for batch, ids, sizes in encoded(batches):
-            ends, first = np.cumsum(sizes), 0
-            while first < sizes.size:
-                start = ends[first] - sizes[first]
-                last = max(first + 1, int(np.searchsorted(ends, start + BLOCK_IDS, "right")))
-                bits, checkpoints = code.encode(ids[start : ends[last - 1]])
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([part], pa.int32()), "before": pa.array([before], pa.int64()),
-                    "n_ids": pa.array([ends[last - 1] - start], pa.int64()),
-                    "docs": pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), batch.column("id").slice(first, last - first)),
-                    "sizes": pa.array([sizes[first:last]], pa.list_(pa.int64())),
-                    "checkpoints": pa.array([checkpoints], pa.list_(pa.int64())), "bits": pa.array([bits], pa.binary()),
-                })
-                before += int(ends[last - 1] - start)
-                first = last
-
-    docs.orderBy("id").mapInArrow(pack, block_schema(docs.schema["id"].dataType.simpleString())).write.parquet(f"{folder}/blocks")
-
-
-def block_schema(id_type: str) -> str:
-    """Columns of a block: the sorted part of the corpus that it is in, and the ids before it in that part, come first."""
-    return f"part int, before bigint, n_ids bigint, docs array<{id_type}>, sizes array<bigint>, checkpoints array<bigint>, bits binary"
+        code = Code(tokens, lengths)
+        for batch in text_slices(batches, "ids", 2 << 20):
+            sizes = pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64) // number.itemsize
+            words, n_words, checkpoints, n_checkpoints = code.encode(np.frombuffer(b"".join(batch.column("ids").to_pylist()), number), sizes)
+            checkpoints = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_checkpoints]), pa.int32()), pa.array(checkpoints, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(sizes), checkpoints, binaries(words, n_words)], ["id", "n_ids", "checkpoints", "bits"]
+            )
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = before + np.cumsum([0, *batch.column("n_ids").to_numpy()])
+            columns = [pa.array(np.full(batch.num_rows, part, np.int32)), pa.array(ends[:-1], pa.int64()), *batch.columns]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "before", *batch.schema.names])
+            before = int(ends[-1])
+
+    block = f"id {id_type}, n_ids bigint, checkpoints array<bigint>, bits binary"
+    # ``before`` counts the ids before a document in the sorted part of the corpus that one task writes.
+    tokenized.mapInArrow(pack, block).orderBy("id").mapInArrow(place, f"part int, before bigint, {block}").write.parquet(f"{folder}/blocks")
+
+
+def binaries(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Successive ``sizes`` of numbers as a column of bytes."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]) * numbers.itemsize
+    column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), sizes.size, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(numbers.tobytes())])
+    return column.cast(pa.binary())
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,22 +204,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(tokens, lengths)
-        for batch in batches:
-            for part in text_slices([batch], "bits", 1 << 20):
-                arrays = lambda name: [row.values.to_numpy() for row in part.column(name)]
-                n_ids, sizes = part.column("n_ids").to_numpy(), arrays("sizes")
-                ids = code.decode(list(zip(part.column("bits").to_pylist(), arrays("checkpoints"), n_ids))).astype("<u4")
-                ends = np.cumsum([0, *np.concatenate(sizes)])
-                starts = np.concatenate([start + np.cumsum(own) - own for start, own in zip(part.column("start").to_numpy(), sizes)])
-                content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), ends.size - 1, [None, pa.py_buffer(ends * 4), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays(
-                    [pc.list_flatten(part.column("docs")), pa.array(starts, pa.int64()), pa.array(np.diff(ends), pa.int64()), content.cast(pa.binary())],
-                    ["id", "start", "n_tokens", "ids"],
-                )
-
-    id_type = blocks.schema["docs"].dataType.elementType.simpleString()
-    return placed.select("docs", "sizes", "n_ids", "start", "checkpoints", "bits").mapInArrow(
-        unpack, f"id {id_type}, start bigint, n_tokens bigint, ids binary"
+        for batch in text_slices(batches, "bits", 1 << 20):
+            n_ids = batch.column("n_ids").to_numpy()
+            checkpoints = [row.values.to_numpy() for row in batch.column("checkpoints")]
+            ids = code.decode(list(zip(batch.column("bits").to_pylist(), checkpoints, n_ids))).astype("<u4")
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in ("id", "start", "n_ids")), binaries(ids, n_ids)], ["id", "start", "n_tokens", "ids"]
+            )
+
+    return placed.select("id", "start", "n_ids", "checkpoints", "bits").mapInArrow(
+        unpack, f"id {blocks.schema['id'].dataType.simpleString()}, start bigint, n_tokens bigint, ids binary"
     )
 
 

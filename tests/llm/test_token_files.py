@@ -14,7 +14,7 @@ from keyedjobs.llm.token_files import read_token_files, write_token_files
 SCHEMA = "doc_id bigint, text string, id string, part string"
 # Made-up texts: null, blank, repeated, very long and multilingual ones, with tokens that look special.
 TEXTS = [None, "", " \n\t ", "one", "Zwei wörter", "Don't <|endoftext|>x<|endoftext|> it's 12.5%|", "é “quoted”. “.” '.'s",
-         "a b\x1cc\x0bd", "é😀 日本語。(x)' " * 9, "word another, third. " * 20_000]
+         "a b\x1cc\x0bd", "é😀 日本語。(x)' " * 9, "word another, Third. ABC " * 20_000]
 
 
 def best_lengths(counts, limit):
@@ -40,10 +40,16 @@ def test_lengths_are_the_best_within_the_limit(counts, limit):
 @given(st.lists(st.lists(st.integers(0, 300), max_size=400), max_size=5), st.integers(9, 20))
 @settings(max_examples=60, deadline=None)
 def test_blocks_decode_to_what_was_encoded(blocks, limit):
-    symbols, counts = np.unique([n for block in blocks for n in block], return_counts=True)
+    flat = np.array([n for block in blocks for n in block], np.uint32)
+    symbols, counts = np.unique(flat, return_counts=True)
     code = Code(symbols.astype(np.int64), code_lengths(counts, limit))
-    arrays = [np.array(block, np.uint32) for block in blocks]
-    assert code.decode([(*code.encode(a), a.size) for a in arrays]).tolist() == [n for block in blocks for n in block]
+    sizes = np.array([len(block) for block in blocks], np.int64)
+    words, n_words, stretches, n_stretches = code.encode(flat, sizes)
+    split = lambda values, n: np.split(values, np.cumsum(n)[:-1]) if n.size else []
+    texts = [(own.tobytes(), at, size) for own, at, size in zip(split(words, n_words), split(stretches, n_stretches), sizes)]
+    assert code.decode(texts).tolist() == flat.tolist()
+    for text, block in zip(texts, blocks):
+        assert code.decode([text]).tolist() == block
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
