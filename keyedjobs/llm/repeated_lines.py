@@ -69,14 +69,14 @@ def ranked(suffixes: DataFrame, a: str, b: str) -> DataFrame:
     shared = suffixes.groupBy(F.col(a).alias("_a"), F.col(b).alias("_b")).count().where("count > 1")
     # The numbers follow the sort order, and storing them fixes them.
     ranks = store(shared.orderBy("_a", "_b").select("_a", "_b", F.monotonically_increasing_id().alias("rank")), "line-ranks")
-    return store(
-        suffixes.withColumnsRenamed({a: "_a", b: "_b"}).join(ranks, ["_a", "_b"]).drop("_a", "_b"), "line-suffixes"
-    )
+    return suffixes.withColumnsRenamed({a: "_a", b: "_b"}).join(ranks, ["_a", "_b"]).drop("_a", "_b")
 
 
 def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc, first, last): runs of lines with ``min_words`` words that occur earlier in the corpus."""
-    suffixes, depth, copies = ranked(line_suffixes(docs, min_words).distinct(), "a", "b"), 1, None
+    lines = store(line_suffixes(docs, min_words), "lines")
+    # Lines that occur once are gone before repeated rows are made one.
+    suffixes, depth, copies = store(ranked(lines, "a", "b").distinct(), "line-suffixes"), 1, None
     suffixes = suffixes.withColumn("last", F.col("first"))  # where the lines compared so far end
     while True:
         ahead = suffixes.select("doc", F.col("at").alias("to"), F.col("rank").alias("next"), "last")
@@ -96,7 +96,8 @@ def later_copies(docs: DataFrame, min_words: int) -> DataFrame:
         copies = found if copies is None else copies.unionByName(found)
         if suffixes.where((F.col("least") > 0) & (F.col("most") >= 2 * depth)).isEmpty():
             return copies
-        suffixes = ranked(suffixes.drop("last").withColumn("to", F.col("at") + depth).join(ahead, ["doc", "to"]).drop("to"), "rank", "next")
+        longer = suffixes.drop("last").withColumn("to", F.col("at") + depth).join(ahead, ["doc", "to"]).drop("to")
+        suffixes = store(ranked(longer, "rank", "next"), "line-suffixes")
         depth *= 2
 
 
@@ -106,21 +107,26 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 50, id_column: str =
     A passage is a run of whole lines with ``min_words`` words or more in
     total; the copy with the smallest id, then the first in its text, stays.
     Lines without words neither make nor break a passage; inside one they go
-    with it. One row comes out per row with all its columns. Rows that repeat
-    both id and text are the same document and are treated alike. A null id
-    sorts first; a null text stays null.
+    with it. Where copies overlap, as in a line written many times in a row,
+    each goes down to its last line, and of the first one stays what comes
+    before the second. One row comes out per row with all its columns, but for
+    an earlier ``deleted_lines``. Rows that repeat both id and text are the
+    same document and are treated alike. A null id sorts first; a null text
+    stays null.
     """
+    docs = docs.drop("deleted_lines")
     doc = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
     copies = later_copies(docs.select(doc.alias("doc"), F.col(text_column).cast("binary").alias("text")), min_words)
     runs = store(copies.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "line-copies")
-    lines = F.split(F.col("text"), "\\n")
+    text = F.col(f"row.{text_column}")
+    lines = F.split(text, "\\n")
     kept = F.filter(lines, lambda line, n: ~F.exists("runs", lambda run: n.between(run["first"], run["last"])))
     return (
-        docs.select(doc.alias("doc"), F.struct(*docs.columns).alias("row"), F.col(text_column).alias("text"))
-        .join(runs, "doc", "left")
+        # The copies grow with the corpus, so they are not broadcast at any size.
+        docs.select(doc.alias("doc"), F.struct(*docs.columns).alias("row")).join(runs.hint("merge"), "doc", "left")
         .withColumn("kept", F.when(F.col("runs").isNotNull(), kept))
         .select(
-            *(F.coalesce(F.array_join("kept", "\n"), "text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns),
+            *(F.coalesce(F.array_join("kept", "\n"), text).alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns),
             F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("deleted_lines"),
         )
     )

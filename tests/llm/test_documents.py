@@ -119,6 +119,15 @@ def test_passages_of_many_short_lines(spark):
     poem = "\n".join(f"line number {n}" for n in range(40))
     got = repeated_lines.delete_repeated_lines(spark.createDataFrame([(1, "a\n" + poem), (2, poem + "\nb"), (3, "line number 7")], "doc_id int, text string"))
     assert [r.text for r in got.orderBy("doc_id").collect()] == ["a\n" + poem, "b", "line number 7"]
+    again = repeated_lines.delete_repeated_lines(got)  # which has a column of that name
+    assert [(r.text, r.deleted_lines) for r in again.orderBy("doc_id").collect()] == [("a\n" + poem, 0), ("b", 0), ("line number 7", 0)]
+
+
+def test_overlapping_copies(spark):
+    """Made-up text: a line of ten words, so that five of them make a passage."""
+    line = "a b c d e f g h i j"
+    got = repeated_lines.delete_repeated_lines(spark.createDataFrame([(1, "\n".join([line] * 20 + ["end"]))], "doc_id int, text string"))
+    assert [tuple(r) for r in got.collect()] == [(1, line + "\nend", 19)]
 
 
 def test_copies_go_to_their_last_line(spark):
