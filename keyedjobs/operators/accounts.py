@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyedjobs.operators.running import running_totals
+
 
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """One profile per account: the row of the latest-arriving file, then greatest line_id.
@@ -55,6 +57,20 @@ def amount_by_city(amounts: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def ledger(amounts: DataFrame) -> DataFrame:
+    """(line_id, account_id, entry_no, amount, balance): amounts in order of arrival, then line_id.
+
+    An account with a large share of all entries is spread over many tasks.
+    """
+    totals = running_totals(
+        amounts.select("line_id", "account_id", "arrived_at", "amount"), ["account_id"], ["arrived_at", "line_id"],
+        {"entry_no": F.lit(1), "balance": F.col("amount")},
+    )
+    return totals.select(
+        "line_id", "account_id", F.col("entry_no").cast("bigint"), "amount", F.col("balance").cast("decimal(38,2)")
+    )
+
+
 def profile_conflicts(profiles: DataFrame) -> DataFrame:
     """Accounts whose profile rows disagree on city or occupation."""
     return (

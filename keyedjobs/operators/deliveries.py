@@ -45,3 +45,39 @@ def late_deliveries(files: DataFrame, max_delay_micros: int = DAY_MICROS) -> Dat
         "file_id", "dataset", "path",
         F.floor(delay_micros() / 1_000_000).cast("bigint").alias("delay_seconds"),
     )
+
+
+def reconcile(files: DataFrame, lines: dict[str, DataFrame]) -> DataFrame:
+    """Compare the manifest with the stored lines of every dataset, in both directions.
+
+    Returns for each (dataset, file_id) on either side: n_lines, n_missing
+    (numbers from 1 to the greatest line_no that no line has), found_bytes (of
+    the lines, with a line end each), size_bytes from the manifest, and status:
+    ``unlisted`` without a manifest row, ``unknown`` without a size, else
+    ``short``, ``match`` or ``long``. A line_id stored repeatedly is one line.
+    """
+    stored = None
+    for dataset, table in lines.items():
+        size = F.coalesce(F.octet_length("line"), F.lit(0)) + 1
+        # Only numbers are moved, not the lines.
+        own = table.select(F.lit(dataset).alias("dataset"), "file_id", "line_id", "line_no", size.cast("bigint").alias("size"))
+        stored = own if stored is None else stored.unionByName(own)
+    once = stored.groupBy("dataset", "file_id", "line_id").agg(F.first("line_no").alias("line_no"), F.first("size").alias("size"))
+    # Lines that share a number are added up first, so that a large file is spread over tasks.
+    numbers = once.groupBy("dataset", "file_id", "line_no").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    found = numbers.groupBy("dataset", "file_id").agg(
+        F.sum("n").alias("n_lines"), F.sum("size").alias("found_bytes"),
+        (F.greatest(F.max("line_no"), F.lit(0)) - F.count_if(F.col("line_no") > 0)).cast("bigint").alias("n_missing"),
+    )
+    listed = files.select("dataset", "file_id", F.col("size_bytes").cast("bigint"), F.lit(True).alias("listed"))
+    none = F.lit(0).cast("bigint")
+    status = (
+        F.when(F.col("listed").isNull(), "unlisted").when(F.col("size_bytes").isNull(), "unknown")
+        .when(F.col("found_bytes") < F.col("size_bytes"), "short").when(F.col("found_bytes") > F.col("size_bytes"), "long")
+        .otherwise("match")
+    )
+    return (
+        found.join(listed, ["dataset", "file_id"], "full")
+        .withColumns({name: F.coalesce(name, none) for name in ("n_lines", "n_missing", "found_bytes")})
+        .select("dataset", "file_id", "n_lines", "n_missing", "found_bytes", "size_bytes", status.alias("status"))
+    )

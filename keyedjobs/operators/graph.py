@@ -31,14 +31,14 @@ from keyedjobs.session import checkpoint_root
 from keyedjobs.storage import store
 
 
-def text_edges(lines: DataFrame, header: str = '"CITING","CITED"', keep: tuple[str, ...] = ()) -> DataFrame:
-    """(line_id, citing, cited) and the columns ``keep`` from lines with at least two comma fields, header excluded."""
+def text_edges(lines: DataFrame, header: str = '"CITING","CITED"', keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """(citing, cited) after the columns ``keep`` from lines with at least two comma fields, header excluded."""
     f = comma_fields("line")
     return (
         lines.where(F.col("line") != header)
-        .select("line_id", *keep, f.alias("f"))
+        .select(*keep, f.alias("f"))
         .where(F.size("f") >= 2)
-        .select("line_id", *keep, F.get("f", 0).alias("citing"), F.get("f", 1).alias("cited"))
+        .select(*keep, F.get("f", 0).alias("citing"), F.get("f", 1).alias("cited"))
     )
 
 
@@ -361,7 +361,7 @@ def citation_depth(spark: SparkSession, g: DataFrame) -> DataFrame:
     depths = settled[0]
     for part in settled[1:]:
         depths = depths.unionByName(part)
-    return nodes.join(depths, "patent", "left").select("patent", F.col("depth").cast("int"))
+    return nodes.join(depths, "patent", "left").select("patent", F.col("depth").cast("bigint"))
 
 
 def popularity(g: DataFrame) -> DataFrame:

@@ -48,6 +48,28 @@ def parse_amounts(lines: DataFrame, header: str = "id,name,amount", keep: tuple[
     )
 
 
+# The same fields after leading spaces; the name is quoted whole, or has no comma.
+REPAIRABLE = r'\A *([0-9]{1,18}),("[^"]*"|[^,]*),(-?[0-9]{1,16}(?:\.[0-9]{2})?)\z'
+
+
+def repair_amounts(lines: DataFrame, header: str = "id,name,amount") -> tuple[DataFrame, DataFrame]:
+    """Like ``parse_amounts``, but lines with one plain reading are typed too, and marked as ``repaired``.
+
+    Such a line has spaces before its id, or a name in double quotes, which may
+    hold commas. The quotes around a repaired name are left out.
+    """
+    valid, damaged = parse_amounts(lines, header)
+    field = lambda n: F.regexp_extract("line", REPAIRABLE, n)
+    name = field(2)
+    repaired = damaged.where(F.col("line").rlike(REPAIRABLE)).select(
+        "line_id", "file_id", field(1).cast("bigint").alias("account_id"),
+        F.when(name.rlike(r'\A"[^"]*"\z'), F.regexp_replace(name, '"', "")).otherwise(name).alias("name"),
+        field(3).cast("decimal(18,2)").alias("amount"), F.lit(True).alias("repaired"),
+    )
+    typed = valid.withColumn("repaired", F.lit(False)).unionByName(repaired)
+    return typed, damaged.where(~F.col("line").rlike(REPAIRABLE))
+
+
 def parse_profiles(lines: DataFrame, header: str = "id,city,occupation", keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(line_id, file_id, account_id, city, occupation) from ``id,city,occupation`` lines."""
     p = comma_pieces("line")

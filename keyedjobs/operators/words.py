@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedjobs.functions.text import fold_term, n_code_points, signature, tokens
+from keyedjobs.storage import store
 
 
 def tokenize(
@@ -156,3 +157,31 @@ def fold_counts(counts: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.sum("n").alias("n"))
     )
+
+
+def collocations(pairs: DataFrame, min_n: int = 2, min_score: float = 10.83) -> DataFrame:
+    """Pairs of (first, second, n) that occur together more often than chance explains.
+
+    The score is the log-likelihood ratio of the two-by-two table that counts
+    how often a pair begins with ``first`` and ends with ``second``. Above
+    10.83, chance alone explains fewer than one pair in a thousand. Returns the
+    pairs that occur ``min_n`` times or more and more often than expected, with
+    n_first, n_second and score.
+    """
+    pairs = store(pairs, "word-pairs")
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    margin = lambda side: store(pairs.groupBy(side).agg(F.sum("n").alias(f"n_{side}")), f"word-pairs-{side}")
+    counted = pairs.where(F.col("n") >= min_n).join(margin("first"), "first").join(margin("second"), "second")
+    n, first, second = F.col("n"), F.col("n_first"), F.col("n_second")
+
+    def part(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed / (row * column.cast("double") / total))).otherwise(0.0)
+
+    score = 2 * (
+        part(n, first, second) + part(first - n, first, total - second) + part(second - n, total - first, second)
+        + part(total - first - second + n, total - first, total - second)
+    )
+    return (
+        counted.where(n.cast("decimal(38,0)") * total > first.cast("decimal(38,0)") * second)
+        .select("first", "second", "n", "n_first", "n_second", score.alias("score")).where(F.col("score") >= min_score)
+    )

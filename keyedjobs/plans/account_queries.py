@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from keyedjobs.functions.text import comma_fields
 from keyedjobs.operators import accounts as A
-from keyedjobs.operators.ingest import parse_amounts, parse_citations, parse_profiles, quarantine_reason
+from keyedjobs.operators.ingest import parse_amounts, parse_citations, parse_profiles, quarantine_reason, repair_amounts
 from keyedjobs.sources.landing import HEADERS, Landing
+from keyedjobs.storage import store
 
 
 def amounts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +74,8 @@ def numeric_key_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def amounts_with_current_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid amount row with its account's current city and occupation (null if none)."""
-    cur = current_profiles(spark, base_dir).select("account_id", "city", "occupation")
+    # Once stored, the profiles are joined by a shuffle of their own, in which Spark can split the house account.
+    cur = store(current_profiles(spark, base_dir).select("account_id", "city", "occupation"), "current-profiles")
     return amount_ingest(spark, base_dir).join(cur, "account_id", "left").select(
         "line_id", "account_id", "name", "amount", "city", "occupation"
     )
@@ -120,6 +122,19 @@ def read_delimited_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def amount_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the amounts, damaged lines with one plain reading included, and those beyond repair; return the amounts."""
+    typed, beyond = repair_amounts(Landing(spark, base_dir).live_lines("amounts"), HEADERS["amounts"])
+    store(beyond, "amounts-beyond-repair")
+    return store(typed.select("line_id", "account_id", "name", "amount", "repaired"), "amounts-repaired")
+
+
+def account_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid amount with its place in its account's ledger and the balance after it."""
+    lines = Landing(spark, base_dir).live_lines("amounts", ("arrived_at",))
+    return A.ledger(parse_amounts(lines, HEADERS["amounts"], keep=("arrived_at",))[0])
+
+
 def amount_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live amount lines that are neither the header nor well formed: (line_id, file_id, line)."""
     return amounts(spark, base_dir)[1]

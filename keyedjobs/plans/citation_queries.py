@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedjobs.operators import graph as G
+from keyedjobs.operators.communities import communities
+from keyedjobs.operators.disruption import disruption
 from keyedjobs.operators.words import ranked
 from keyedjobs.plans.account_queries import citation_edge_ingest
 from keyedjobs.sources.landing import HEADERS, Landing
@@ -162,3 +164,13 @@ def approx_distinct_citers(spark: SparkSession, base_dir: str) -> DataFrame:
 def citation_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """(citing, n_cited, min_gap, max_gap, median_gap) over distinct numeric citations, self-citations dropped."""
     return G.citation_lag(graph(spark, base_dir))
+
+
+def citation_disruption(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the patents citing a patent also cite its references."""
+    return disruption(graph(spark, base_dir))
+
+
+def citation_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of patents that cite each other more than the rest, a map of technology fields."""
+    return communities(graph(spark, base_dir))

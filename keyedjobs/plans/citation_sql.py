@@ -98,3 +98,16 @@ CITATION_QUARANTINE = CITATION_EDGE_INGEST.rsplit("SELECT line_id, file_id, citi
 SELECT line_id, file_id, line FROM cite_live
 WHERE line <> '"CITING","CITED"' AND line_id NOT IN (SELECT line_id FROM valid)
 """
+
+CITATION_DISRUPTION = EDGES + """,
+citing AS (
+  SELECT later.cited AS patent, EXISTS (
+    SELECT 1 FROM g reference JOIN g together ON together.cited = reference.cited
+    WHERE reference.citing = later.cited AND together.citing = later.citing
+  ) AS together
+  FROM g later WHERE later.cited IN (SELECT citing FROM g)
+)
+SELECT patent, count(*) FILTER (WHERE NOT together) AS n_alone, count(*) FILTER (WHERE together) AS n_together,
+       (n_alone - n_together) / count(*) AS disruption
+FROM citing GROUP BY patent
+"""

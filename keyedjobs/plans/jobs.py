@@ -13,7 +13,8 @@ Jobs:
 * ``reverse_citations IN OUT``     -- ``cited<TAB>a, b, ...``
 * ``ingest DATASET IN OUT``        -- typed parquet table and quarantine table
 
-With ``--text-files``, IN of the first three names plain text files instead.
+With ``--text-files``, IN of the first five names a folder of plain text files
+instead, read at any depth.
 """
 
 from __future__ import annotations
@@ -28,50 +29,57 @@ from keyedjobs.operators import graph as G
 from keyedjobs.operators import joins as J
 from keyedjobs.operators import words as W
 from keyedjobs.operators.ingest import parse_amounts, parse_citations, parse_profiles
-from keyedjobs.plans import text_queries
 from keyedjobs.session import build_session
 from keyedjobs.sources.landing import HEADERS, Landing
 from keyedjobs.sources.text_files import read_lines, write_kv_text
 
 
+def input_lines(spark: SparkSession, folder: str, dataset: str, text_files: bool) -> DataFrame:
+    """Lines of plain text files at any depth below ``folder``, or the live lines of a landing folder."""
+    return read_lines(spark, folder, recursive=True) if text_files else Landing(spark, folder).live_lines(dataset)
+
+
 def run_word_count(spark: SparkSession, in_dir: str, out_dir: str, text_files: bool = False) -> None:
-    if text_files:
-        counts = W.word_count(W.tokenize(read_lines(spark, in_dir), keep=(), positions=False))
-    else:
-        counts = text_queries.word_count_job(spark, in_dir)
-    write_kv_text(counts, out_dir, "word", "n")
+    words = W.tokenize(input_lines(spark, in_dir, "text", text_files), keep=(), positions=False)
+    write_kv_text(W.word_count(words), out_dir, "word", "n")
 
 
 def run_anagram_count(spark: SparkSession, in_dir: str, out_dir: str, text_files: bool = False) -> None:
-    counts = W.anagram_count(read_lines(spark, in_dir)) if text_files else text_queries.anagram_count_job(spark, in_dir)
-    write_kv_text(counts, out_dir, "signature", "n_words")
+    write_kv_text(W.anagram_count(input_lines(spark, in_dir, "text", text_files)), out_dir, "signature", "n_words")
 
 
 def run_anagram_list(spark: SparkSession, in_dir: str, out_dir: str, text_files: bool = False) -> None:
-    lists = W.anagram_list(read_lines(spark, in_dir)) if text_files else text_queries.anagram_list_job(spark, in_dir)
+    lists = W.anagram_list(input_lines(spark, in_dir, "text", text_files))
     write_kv_text(lists, out_dir, "signature", F.array_join("words", ","))
 
 
-def equi_join_lines(spark: SparkSession, left_dir: str, left_index: int, right_dir: str, right_index: int) -> DataFrame:
+def equi_join_lines(
+    spark: SparkSession, left_dir: str, left_index: int, right_dir: str, right_index: int, text_files: bool = False
+) -> DataFrame:
     """Amount lines of ``left_dir`` joined to profile lines of ``right_dir`` on the given fields."""
-    left = J.key_by_field(Landing(spark, left_dir).content_lines("amounts"), left_index)
-    right = J.key_by_field(Landing(spark, right_dir).content_lines("profiles"), right_index)
-    return J.equi_join(left, right)
+
+    def side(folder: str, dataset: str, index: int) -> DataFrame:
+        lines = input_lines(spark, folder, dataset, text_files)
+        return J.key_by_field(lines.where((F.col("line") != HEADERS[dataset]) & (F.col("line") != "")), index)
+
+    return J.equi_join(side(left_dir, "amounts", left_index), side(right_dir, "profiles", right_index))
 
 
-def run_equi_join(spark: SparkSession, left_dir: str, left_index: int, right_dir: str, right_index: int, out_dir: str) -> None:
-    joined = equi_join_lines(spark, left_dir, left_index, right_dir, right_index)
+def run_equi_join(
+    spark: SparkSession, left_dir: str, left_index: int, right_dir: str, right_index: int, out_dir: str, text_files: bool = False
+) -> None:
+    joined = equi_join_lines(spark, left_dir, left_index, right_dir, right_index, text_files)
     value = F.concat(F.col("left_line"), F.lit(","), F.col("right_line"))
     write_kv_text(joined, out_dir, "join_key", value, single_file=True)
 
 
-def run_reverse_citations(spark: SparkSession, in_dir: str, out_dir: str) -> int:
+def run_reverse_citations(spark: SparkSession, in_dir: str, out_dir: str, text_files: bool = False) -> int:
     """Write the inbound adjacency lists; returns the number of malformed lines skipped."""
-    lines = Landing(spark, in_dir).live_lines("citations")
-    edges = G.text_edges(lines, HEADERS["citations"])
+    lines = input_lines(spark, in_dir, "citations", text_files)
+    edges = G.text_edges(lines, HEADERS["citations"], keep=())
     lists = G.adjacency(edges, "cited", "citing", "citing_ids")
     write_kv_text(lists, out_dir, "cited", F.array_join("citing_ids", ", "))
-    return lines.where(F.col("line") != HEADERS["citations"]).join(edges, "line_id", "left_anti").count()
+    return lines.where(F.col("line") != HEADERS["citations"]).count() - edges.count()
 
 
 PARSERS = {"amounts": parse_amounts, "profiles": parse_profiles, "citations": parse_citations}
@@ -90,13 +98,14 @@ def run_ingest(spark: SparkSession, dataset: str, in_dir: str, out_dir: str) ->
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="keyedjobs", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
+    text_help = "input is folders of plain text files, not landing folders"
     for name in ("word_count", "anagram_count", "anagram_list", "reverse_citations"):
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
-        if name != "reverse_citations":
-            p.add_argument("--text-files", action="store_true", help="input is plain text files, not a landing folder")
+        p.add_argument("--text-files", action="store_true", help=text_help)
     p = sub.add_parser("equi_join")
+    p.add_argument("--text-files", action="store_true", help=text_help)
     p.add_argument("left_input")
     p.add_argument("left_index", type=int)
     p.add_argument("right_input")
@@ -117,10 +126,12 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "anagram_list":
             run_anagram_list(spark, args.input, args.output, args.text_files)
         elif args.job == "reverse_citations":
-            skipped = run_reverse_citations(spark, args.input, args.output)
+            skipped = run_reverse_citations(spark, args.input, args.output, args.text_files)
             print(f"malformed lines skipped: {skipped}", file=sys.stderr)
         elif args.job == "equi_join":
-            run_equi_join(spark, args.left_input, args.left_index, args.right_input, args.right_index, args.output)
+            run_equi_join(
+                spark, args.left_input, args.left_index, args.right_input, args.right_index, args.output, args.text_files
+            )
         elif args.job == "ingest":
             n_valid, n_bad = run_ingest(spark, args.dataset, args.input, args.output)
             print(f"typed rows: {n_valid}, quarantined lines: {n_bad}", file=sys.stderr)

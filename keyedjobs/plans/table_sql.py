@@ -207,3 +207,51 @@ PROFILE_QUARANTINE = TYPED + """
 SELECT line_id, file_id, line FROM profile_live
 WHERE line <> 'id,city,occupation' AND line_id NOT IN (SELECT line_id FROM prof)
 """
+
+ACCOUNT_LEDGER = TYPED + """
+SELECT line_id, account_id, row_number() OVER entries AS entry_no, amount, CAST(sum(amount) OVER entries AS DECIMAL(38,2)) AS balance
+FROM amt JOIN (SELECT line_id, arrived_at FROM amount_live) USING (line_id)
+WINDOW entries AS (PARTITION BY account_id ORDER BY arrived_at, line_id ROWS UNBOUNDED PRECEDING)
+"""
+
+AMOUNT_REPAIR = TYPED + r"""
+SELECT line_id, account_id, name, amount, false AS repaired FROM amt
+UNION ALL
+SELECT line_id, CAST(field[1] AS BIGINT), CASE WHEN regexp_full_match(field[2], '"[^"]*"') THEN field[2][2:-2] ELSE field[2] END,
+       CAST(field[3] AS DECIMAL(18,2)), true
+FROM (
+  SELECT line_id, [regexp_extract(line, pattern, 1), regexp_extract(line, pattern, 2), regexp_extract(line, pattern, 3)] AS field
+  FROM amount_live, (SELECT '^ *([0-9]{1,18}),("[^"]*"|[^,]*),(-?[0-9]{1,16}(?:\.[0-9]{2})?)$' AS pattern)
+  WHERE line_id NOT IN (SELECT line_id FROM amt) AND regexp_full_match(line, pattern)
+)
+"""
+
+_DATASETS = {"text": "text_lines", "amounts": "amount_lines", "profiles": "profile_lines", "citations": "citation_lines"}
+
+LANDING_COMPACTION = (
+    "WITH " + ",".join(_live_lines(dataset, table, dataset) for dataset, table in _DATASETS.items())
+    + ", days AS (" + " UNION ALL ".join(
+        f"SELECT '{dataset}' AS dataset, string_split(path, '/')[-2] AS day, file_id FROM {dataset}_files" for dataset in _DATASETS
+    ) + "), lines AS (" + " UNION ALL ".join(f"SELECT '{dataset}' AS dataset, file_id, strlen(line) + 1 AS n_bytes FROM {dataset}" for dataset in _DATASETS)
+    + """)
+SELECT dataset, day, count(DISTINCT file_id) AS n_files, count(n_bytes) AS n_lines, CAST(coalesce(sum(n_bytes), 0) AS BIGINT) AS n_bytes
+FROM days LEFT JOIN lines USING (dataset, file_id) GROUP BY dataset, day
+"""
+)
+
+LANDING_RECONCILIATION = (
+    "WITH lines AS (" + " UNION ALL ".join(
+        f"SELECT DISTINCT ON (line_id) '{dataset}' AS dataset, * FROM {table}" for dataset, table in _DATASETS.items()
+    ) + """),
+found AS (
+  SELECT dataset, file_id, count(*) AS n_lines, greatest(max(line_no), 0) - count(DISTINCT line_no) FILTER (WHERE line_no > 0) AS n_missing,
+         sum(coalesce(strlen(line), 0) + 1) AS found_bytes
+  FROM lines GROUP BY dataset, file_id
+)
+SELECT dataset, file_id, coalesce(n_lines, 0) AS n_lines, CAST(coalesce(n_missing, 0) AS BIGINT) AS n_missing,
+       CAST(coalesce(found_bytes, 0) AS BIGINT) AS found_bytes, size_bytes,
+       CASE WHEN listed IS NULL THEN 'unlisted' WHEN size_bytes IS NULL THEN 'unknown'
+            WHEN coalesce(found_bytes, 0) < size_bytes THEN 'short' WHEN found_bytes > size_bytes THEN 'long' ELSE 'match' END AS status
+FROM found FULL JOIN (SELECT dataset, file_id, size_bytes, true AS listed FROM source_files) USING (dataset, file_id)
+"""
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyedjobs.functions.text import n_code_points, signature, tokens
 from keyedjobs.operators import words as W
+from keyedjobs.operators.spelling import suggest_spellings
 from keyedjobs.sources.landing import Landing, join_files
 
 TOP_WORDS_K = 100
@@ -147,6 +148,11 @@ def folded_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return folded_terms(spark, base_dir)
 
 
+def spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likely misspellings with the far more frequent term one edit away."""
+    return suggest_spellings(folded_terms(spark, base_dir))
+
+
 def folded_anagram_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Anagram groups of folded terms: (signature, words, n_words)."""
     terms = folded_terms(spark, base_dir).select(F.col("term").alias("word"))
@@ -287,6 +293,11 @@ def bigram_count(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def word_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adjacent words that occur together more often than chance explains."""
+    return W.collocations(bigram_count(spark, base_dir))
+
+
 def token_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """(n_chars, n_tokens, n_words) by token length in code points."""
     counts = word_counts(spark, base_dir).withColumn("n_chars", n_code_points("word"))

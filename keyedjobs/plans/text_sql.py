@@ -178,3 +178,21 @@ SELECT (SELECT count(*) FROM live_files) AS n_files,
        CAST(coalesce(max(len(toks)), 0) AS BIGINT) AS max_tokens_per_line
 FROM line_toks
 """
+
+WORD_COLLOCATIONS = "WITH pairs AS (" + BIGRAM_COUNT + r"""),
+counted AS (
+  SELECT *, sum(n) OVER (PARTITION BY first) AS n_first, sum(n) OVER (PARTITION BY second) AS n_second, sum(n) OVER () AS total
+  FROM pairs
+),
+cells AS (
+  SELECT first, second, unnest([
+    {'o': n, 'e': n_first * n_second / total},
+    {'o': n_first - n, 'e': n_first * (total - n_second) / total},
+    {'o': n_second - n, 'e': (total - n_first) * n_second / total},
+    {'o': total - n_first - n_second + n, 'e': (total - n_first) * (total - n_second) / total}
+  ]) AS cell FROM counted
+),
+scores AS (SELECT first, second, 2 * sum(CASE WHEN cell.o > 0 THEN cell.o * ln(cell.o / cell.e) ELSE 0 END) AS score FROM cells GROUP BY ALL)
+SELECT first, second, n, CAST(n_first AS BIGINT) AS n_first, CAST(n_second AS BIGINT) AS n_second, score
+FROM counted JOIN scores USING (first, second) WHERE n >= 2 AND n * total > n_first * n_second AND score >= 10.83
+"""

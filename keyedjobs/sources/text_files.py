@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedjobs.functions.text import comma_fields
+from keyedjobs.sources.landing import is_hidden
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
     """One row (``line``) per line of the given files, folders or globs.
 
-    LF, CR and CRLF all end a line (Hadoop's line reader). Files whose names
-    start with ``_`` or ``.`` are skipped by Spark's file listing; plain
-    subfolders are not descended into, so pass a glob to read nested folders.
+    LF, CR and CRLF all end a line, and a byte-order mark at the start of a
+    file is left out. Files whose names start with ``_`` or ``.`` are skipped.
+    Subfolders are read only with ``recursive``, or by a glob.
     """
-    return spark.read.text(paths).select(F.col("value").alias("line"))
+    files = spark.read.option("recursiveFileLookup", recursive).text(paths)
+    # Spark's listing lets names such as "_a=b" pass.
+    return files.where(~is_hidden(F.col("_metadata.file_name"))).select(F.col("value").alias("line"))
 
 
 def read_delimited(

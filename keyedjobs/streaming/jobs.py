@@ -126,7 +126,7 @@ def run_reverse_citations(lines: DataFrame, files: DataFrame, out: str, checkpoi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = unseen_rows(batch, read_batches(batch.sparkSession, out, EDGE_LOG), batch_id)
-        edges = G.text_edges(new, HEADERS["citations"], keep=("file_id",))
+        edges = G.text_edges(new, HEADERS["citations"], keep=("line_id", "file_id"))
         write_attempt(edges.select("line_id", "file_id", "citing", "cited"), out, batch_id)
 
     run_available(delivered_rows(lines, files, "citations").writeStream.foreachBatch(write), checkpoint)
