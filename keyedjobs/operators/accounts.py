@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedjobs.operators.running import running_totals
+from keyedjobs.storage import store
 
 
 def current_profiles(profiles: DataFrame) -> DataFrame:
@@ -108,3 +109,41 @@ def profile_history(profiles: DataFrame) -> DataFrame:
         F.lead("arrived_at").over(order).alias("valid_to"),
         "line_id",
     )
+
+
+def settle(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let each account's credits pay its charges, oldest first: the payments, and the charges still open.
+
+    ``entries`` are those of ``ledger``. Charges are positive and credits
+    negative amounts. Laid end to end, all charges of an account cover a line of
+    cents, and so do all credits; where a charge and a credit overlap, one pays
+    the other. Such an overlap begins where one of the two does, and how many of
+    either have begun there tells which two they are. Returns
+    (charge_line_id, credit_line_id, account_id, paid) and
+    (line_id, account_id, unpaid).
+    """
+    amount = F.col("amount")
+    entries = entries.where(amount != 0).select("account_id", "line_id", "entry_no", amount, (amount > 0).cast("int").alias("charge"))
+    size = F.abs("amount").cast("decimal(38,2)")
+    charges, credits = (
+        store(
+            running_totals(entries.where(F.col("charge") == side), ["account_id"], ["entry_no"], {"number": F.lit(1), "end": size})
+            .withColumn("start", (F.col("end") - size).cast("decimal(38,2)")),
+            "settled-entries",
+        )
+        for side in (1, 0)
+    )
+    begun = running_totals(
+        charges.unionByName(credits).select("account_id", "start", "charge"), ["account_id"], ["start", "charge"],
+        {"charge_number": F.col("charge"), "credit_number": 1 - F.col("charge")},
+    ).select("account_id", "charge_number", "credit_number")
+    named = lambda df, name: df.select("account_id", F.col("number").alias(f"{name}_number"), F.col("line_id").alias(f"{name}_line_id"), F.col("start").alias(f"{name}_start"), F.col("end").alias(f"{name}_end"))
+    paid = F.least("charge_end", "credit_end") - F.greatest("charge_start", "credit_start")
+    payments = store(
+        begun.join(named(charges, "charge"), ["account_id", "charge_number"]).join(named(credits, "credit"), ["account_id", "credit_number"])
+        .select("charge_line_id", "credit_line_id", "account_id", paid.cast("decimal(18,2)").alias("paid")).where("paid > 0"),
+        "payments",
+    )
+    settled = payments.groupBy(F.col("charge_line_id").alias("line_id")).agg(F.sum("paid").alias("paid"))
+    unpaid = (amount - F.coalesce("paid", F.lit(0))).cast("decimal(18,2)")
+    return payments, charges.join(settled, "line_id", "left").select("line_id", "account_id", unpaid.alias("unpaid")).where("unpaid > 0")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyedjobs.operators.words import tokenize
 from keyedjobs.sources.landing import is_hidden
+from keyedjobs.storage import store
 
 DAY_MICROS = 24 * 3600 * 1_000_000
 
@@ -81,3 +83,89 @@ def reconcile(files: DataFrame, lines: dict[str, DataFrame]) -> DataFrame:
         .withColumns({name: F.coalesce(name, none) for name in ("n_lines", "n_missing", "found_bytes")})
         .select("dataset", "file_id", "n_lines", "n_missing", "found_bytes", "size_bytes", status.alias("status"))
     )
+
+
+def utc_day(time: str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(cast(floor(unix_seconds({time}) / 86400) as int))")
+
+
+def lifetimes(files: DataFrame) -> DataFrame:
+    """(file_id, day, until): visible deliveries that were live at the end of ``day`` and up to the day before ``until``."""
+    in_order = Window.partitionBy("path").orderBy("arrived_at", "file_id")
+    later = F.coalesce(F.lead(utc_day("arrived_at")).over(in_order), F.lit("9999-12-31").cast("date"))
+    return (
+        files.where(~is_hidden("path")).select("file_id", utc_day("arrived_at").alias("day"), later.alias("until"))
+        .where(F.col("day") < F.col("until"))
+    )
+
+
+def corpus_by_day(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """(day, n_files, n_tokens, n_words) at the end of every day on which a visible delivery arrived.
+
+    ``lines`` holds the lines of all visible deliveries. Files and words come
+    and go: each adds to the totals on its first day and takes away from them
+    on the day after its last. A word is there as long as any file that has it.
+    """
+    alive = lifetimes(files)
+    counts = store(
+        tokenize(lines.dropDuplicates(["line_id"]), keep=("file_id",), positions=False).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("n")), "file-words"
+    )
+    held = alive.join(counts.groupBy("file_id").agg(F.sum("n").alias("n_tokens")), "file_id", "left")
+    spans = counts.join(alive, "file_id").select("word", "day", "until").distinct()
+    before = F.max("until").over(Window.partitionBy("word").orderBy("day", "until").rowsBetween(Window.unboundedPreceding, -1))
+    # What a span adds to the days that earlier spans of the word cover.
+    words = spans.select("until", F.greatest("day", before).alias("day")).where(F.col("day") < F.col("until"))
+    zero = F.lit(0).cast("bigint")
+    events = held.select("day", "until", F.lit(1).alias("n_files"), F.coalesce("n_tokens", zero).alias("n_tokens"), zero.alias("n_words")).unionByName(
+        words.select("day", "until", zero.alias("n_files"), zero.alias("n_tokens"), F.lit(1).alias("n_words"))
+    )
+    totals = ["n_files", "n_tokens", "n_words"]
+    both = events.select("day", *totals).unionByName(events.select(F.col("until").alias("day"), *((-F.col(name)).alias(name) for name in totals)))
+    arrivals = files.where(~is_hidden("path")).select(utc_day("arrived_at").alias("day")).distinct()
+    daily = both.groupBy("day").agg(*(F.sum(name).alias(name) for name in totals))
+    # One row for each day, so a single task adds them up.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return arrivals.join(daily, "day", "left").select("day", *(F.coalesce(F.sum(name).over(so_far), zero).alias(name) for name in totals))
+
+
+def compare_redeliveries(files: DataFrame, lines: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """What changed when a path was delivered again, and the texts whose number of lines changed.
+
+    The first table has, for each visible delivery but a path's first, file_id,
+    dataset, path, previous_file_id, n_kept, n_added, n_removed and identical,
+    which is true if the same lines stand at the same numbers. The second has
+    file_id, line, and its number of lines n_before and n_now. Lines are
+    compared as stored, null being a text of its own.
+    """
+    in_order = Window.partitionBy("dataset", "path").orderBy("arrived_at", "file_id")
+    compared = (
+        files.where(~is_hidden("path") & F.col("dataset").isin(*lines))
+        .select("file_id", "dataset", "path", F.lag("file_id").over(in_order).alias("previous_file_id"))
+        .where(F.col("previous_file_id").isNotNull())
+    )
+    sides = compared.select("dataset", "file_id", F.col("file_id").alias("of"), F.lit(1).alias("now"), F.lit(0).alias("before")).unionByName(
+        compared.select("dataset", "file_id", F.col("previous_file_id").alias("of"), F.lit(0).alias("now"), F.lit(1).alias("before"))
+    )
+    stored = None
+    for dataset, table in lines.items():
+        own = table.dropDuplicates(["line_id"]).select(F.lit(dataset).alias("dataset"), F.col("file_id").alias("of"), "line_no", "line")
+        stored = own if stored is None else stored.unionByName(own)
+    count = [F.sum("before").alias("n_before"), F.sum("now").alias("n_now")]
+    placed = stored.join(sides, ["dataset", "of"]).groupBy("dataset", "file_id", "line_no", "line").agg(*count)
+    texts = store(
+        placed.groupBy("dataset", "file_id", "line").agg(
+            F.sum("n_before").alias("n_before"), F.sum("n_now").alias("n_now"), F.bool_and(F.col("n_before") == F.col("n_now")).alias("in_place")
+        ),
+        "redelivered-texts",
+    )
+    before, now, none = F.col("n_before"), F.col("n_now"), F.lit(0).cast("bigint")
+    changes = texts.groupBy("dataset", "file_id").agg(
+        F.sum(F.least(before, now)).alias("n_kept"), F.sum(F.greatest(now - before, none)).alias("n_added"),
+        F.sum(F.greatest(before - now, none)).alias("n_removed"), F.bool_and("in_place").alias("identical"),
+    )
+    summary = compared.join(changes, ["dataset", "file_id"], "left").select(
+        "file_id", "dataset", "path", "previous_file_id", *(F.coalesce(name, none).alias(name) for name in ("n_kept", "n_added", "n_removed")),
+        F.coalesce("identical", F.lit(True)).alias("identical"),  # both without lines
+    )
+    return summary, texts.where(before != now).select("file_id", "line", "n_before", "n_now")

@@ -50,6 +50,18 @@ def equi_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return l.join(r, "join_key", "inner")
 
 
+def join_on_columns(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Every pair of rows with equal keys: join_key, then the other columns with ``left_`` or ``right_`` before their names.
+
+    Values keep their types; null keys match nothing.
+    """
+
+    def side(df: DataFrame, key: str, prefix: str) -> DataFrame:
+        return df.select(F.col(key).alias("join_key"), *(F.col(f"`{name}`").alias(prefix + name) for name in df.columns if name != key))
+
+    return side(left, left_key, "left_").join(side(right, right_key, "right_"), "join_key")
+
+
 def one_to_one_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs for keys held by exactly one line on each side, in a single aggregation."""
     tagged = union_tagged(left, right).where(F.col("join_key").isNotNull())

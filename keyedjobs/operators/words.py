@@ -67,10 +67,13 @@ def anagram_count(lines: DataFrame, col: str = "line", min_size: int = 2, split_
     return anagram_piece_counts(vocab, min_size) if split_commas else anagram_counts(vocab, min_size)
 
 
-def anagram_list(lines: DataFrame, col: str = "line", min_size: int = 2) -> DataFrame:
-    """(signature, words) from text lines: the sorted distinct words of each group."""
+def anagram_list(lines: DataFrame, col: str = "line", min_size: int = 2, split_commas: bool = False) -> DataFrame:
+    """(signature, words) from text lines: the sorted distinct words of each group.
+
+    With ``split_commas`` a group's size is its number of comma-separated pieces.
+    """
     vocab = anagram_signature(distinct_members(tokenize(lines, col, keep=(), positions=False), "word", "word"))
-    return anagram_lists(vocab, min_size).select("signature", "words")
+    return anagram_piece_lists(vocab, min_size) if split_commas else anagram_lists(vocab, min_size).select("signature", "words")
 
 
 def distinct_words(words: DataFrame) -> DataFrame:
@@ -119,6 +122,15 @@ def anagram_piece_counts(vocabulary: DataFrame, min_pieces: int = 2) -> DataFram
     )
 
 
+def anagram_piece_lists(vocabulary: DataFrame, min_pieces: int = 2) -> DataFrame:
+    """(signature, words) of the groups that ``anagram_piece_counts`` gives: whole words, sorted."""
+    pieces = F.sum(F.regexp_count(F.col("word"), F.lit("[^,]+")))
+    return (
+        vocabulary.groupBy("signature").agg(F.sort_array(F.collect_list("word")).alias("words"), pieces.alias("n_pieces"))
+        .where(F.col("n_pieces") >= min_pieces).select("signature", "words")
+    )
+
+
 def anagram_pairs(vocabulary: DataFrame, min_size: int = 2) -> DataFrame:
     """Every unordered pair of distinct words with one signature: (signature, word_a, word_b).
 
@@ -145,43 +157,45 @@ def ranked(df: DataFrame, order: list[Column], k: int, partition: list[str] | No
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def fold_counts(counts: DataFrame) -> DataFrame:
+def fold_counts(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Merge word counts by folded term (NFKC, lower case, edge punctuation removed).
 
     Folding runs once per distinct word, after counting, never per occurrence.
+    Counts with different ``keys`` stay apart.
     Words that fold to nothing are dropped.
     """
     return (
         counts.withColumn("term", fold_term("word"))
         .where(F.col("term").isNotNull())
-        .groupBy("term")
+        .groupBy(*keys, "term")
         .agg(F.sum("n").alias("n"))
     )
 
 
-def collocations(pairs: DataFrame, min_n: int = 2, min_score: float = 10.83) -> DataFrame:
-    """Pairs of (first, second, n) that occur together more often than chance explains.
+def associations(pairs: DataFrame, first: str, second: str, min_n: int = 1, min_score: float = 10.83) -> DataFrame:
+    """Pairs of values that occur together more often than chance explains.
 
-    The score is the log-likelihood ratio of the two-by-two table that counts
-    how often a pair begins with ``first`` and ends with ``second``. Above
-    10.83, chance alone explains fewer than one pair in a thousand. Returns the
-    pairs that occur ``min_n`` times or more and more often than expected, with
-    n_first, n_second and score.
+    ``pairs`` holds each pair of ``first`` and ``second`` with its number of
+    occurrences, n. The score is the log-likelihood ratio of the two-by-two
+    table of all occurrences, with one value or not and the other or not. Above
+    10.83, chance alone explains fewer than one pair in a thousand. Returned are
+    the pairs that occur ``min_n`` times or more and more often than expected,
+    with n_<first> and n_<second>, the occurrences of each value, and score.
     """
-    pairs = store(pairs, "word-pairs")
+    pairs = store(pairs, "pairs")
     total = pairs.agg(F.sum("n")).first()[0] or 0
-    margin = lambda side: store(pairs.groupBy(side).agg(F.sum("n").alias(f"n_{side}")), f"word-pairs-{side}")
-    counted = pairs.where(F.col("n") >= min_n).join(margin("first"), "first").join(margin("second"), "second")
-    n, first, second = F.col("n"), F.col("n_first"), F.col("n_second")
+    margin = lambda side: store(pairs.groupBy(side).agg(F.sum("n").alias(f"n_{side}")), "pair-margins")
+    counted = pairs.where(F.col("n") >= min_n).join(margin(first), first).join(margin(second), second)
+    n, row, column = F.col("n"), F.col(f"n_{first}"), F.col(f"n_{second}")
 
-    def part(observed: Column, row: Column, column: Column) -> Column:
+    def cell(observed: Column, row: Column, column: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (row * column.cast("double") / total))).otherwise(0.0)
 
     score = 2 * (
-        part(n, first, second) + part(first - n, first, total - second) + part(second - n, total - first, second)
-        + part(total - first - second + n, total - first, total - second)
+        cell(n, row, column) + cell(row - n, row, total - column) + cell(column - n, total - row, column)
+        + cell(total - row - column + n, total - row, total - column)
     )
     return (
-        counted.where(n.cast("decimal(38,0)") * total > first.cast("decimal(38,0)") * second)
-        .select("first", "second", "n", "n_first", "n_second", score.alias("score")).where(F.col("score") >= min_score)
+        counted.where(n.cast("decimal(38,0)") * total > row.cast("decimal(38,0)") * column)
+        .select(first, second, "n", row, column, score.alias("score")).where(F.col("score") >= min_score)
     )

@@ -135,6 +135,13 @@ def account_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.ledger(parse_amounts(lines, HEADERS["amounts"], keep=("arrived_at",))[0])
 
 
+def credit_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which credit pays which charge, oldest first; charges not paid in full go to a table."""
+    payments, open_charges = A.settle(account_ledger(spark, base_dir))
+    store(open_charges, "open-charges")
+    return payments
+
+
 def amount_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live amount lines that are neither the header nor well formed: (line_id, file_id, line)."""
     return amounts(spark, base_dir)[1]

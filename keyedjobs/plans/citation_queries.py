@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyedjobs.operators import graph as G
 from keyedjobs.operators.communities import communities
+from keyedjobs.operators.cores import cores
 from keyedjobs.operators.disruption import disruption
 from keyedjobs.operators.words import ranked
 from keyedjobs.plans.account_queries import citation_edge_ingest
@@ -174,3 +175,8 @@ def citation_disruption(spark: SparkSession, base_dir: str) -> DataFrame:
 def citation_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of patents that cite each other more than the rest, a map of technology fields."""
     return communities(graph(spark, base_dir))
+
+
+def citation_cores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How deep each patent lies in the densely linked core of the graph."""
+    return cores(graph(spark, base_dir))

@@ -61,3 +61,9 @@ def join_skew_top_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("rank").cast("int"), "join_key", "n_left", "n_right", "n_pairs",
         (F.col("n_pairs") / total).alias("share"),
     )
+
+
+def typed_equi_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Amount lines as stored with all columns of their deliveries."""
+    landing = Landing(spark, base_dir)
+    return J.join_on_columns(landing.lines("amounts"), landing.files, "file_id", "file_id")

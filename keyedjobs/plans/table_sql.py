@@ -255,3 +255,9 @@ SELECT dataset, file_id, coalesce(n_lines, 0) AS n_lines, CAST(coalesce(n_missin
 FROM found FULL JOIN (SELECT dataset, file_id, size_bytes, true AS listed FROM source_files) USING (dataset, file_id)
 """
 )
+
+TYPED_EQUI_JOIN = """
+SELECT file_id AS join_key, l.line_id AS left_line_id, l.line_no AS left_line_no, l.line AS left_line, r.dataset AS right_dataset, r.path AS right_path,
+       r.size_bytes AS right_size_bytes, r.modified_at AS right_modified_at, r.arrived_at AS right_arrived_at
+FROM amount_lines l JOIN source_files r USING (file_id)
+"""

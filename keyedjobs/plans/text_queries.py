@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyedjobs.functions.text import n_code_points, signature, tokens
 from keyedjobs.operators import words as W
+from keyedjobs.operators.deliveries import corpus_by_day, utc_day
 from keyedjobs.operators.spelling import suggest_spellings
 from keyedjobs.sources.landing import Landing, join_files
 
@@ -87,6 +88,11 @@ def anagram_count_split_commas(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.anagram_piece_counts(vocabulary(spark, base_dir), MIN_GROUP_SIZE)
 
 
+def anagram_list_split_commas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(signature, words) for groups whose words hold two or more comma-separated pieces."""
+    return W.anagram_piece_lists(vocabulary(spark, base_dir), MIN_GROUP_SIZE)
+
+
 def largest_anagram_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The k groups with the most distinct words, ranked (ties by signature)."""
     groups = W.anagram_counts(vocabulary(spark, base_dir), MIN_GROUP_SIZE)
@@ -295,7 +301,23 @@ def bigram_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adjacent words that occur together more often than chance explains."""
-    return W.collocations(bigram_count(spark, base_dir))
+    return W.associations(bigram_count(spark, base_dir), "first", "second", min_n=2)
+
+
+def monthly_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terms that mark the text files written in a month, more frequent there than chance explains."""
+    lines = text_lines(spark, base_dir, ("modified_at",)).where(F.col("modified_at").isNotNull())
+    month = F.date_format(utc_day("modified_at"), "yyyy-MM").alias("month")
+    counts = W.word_count_by(W.tokenize(lines.select("line", month), keep=("month",), positions=False), ["month"])
+    return W.associations(W.fold_counts(counts, ("month",)), "month", "term").select(
+        "month", "term", "n", "n_term", "n_month", "score"
+    )
+
+
+def corpus_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, tokens and distinct words of the text corpus at the end of each day with a delivery."""
+    landing = Landing(spark, base_dir)
+    return corpus_by_day(landing.files.where(F.col("dataset") == "text"), landing.visible_lines("text"))
 
 
 def token_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:

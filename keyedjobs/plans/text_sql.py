@@ -196,3 +196,24 @@ scores AS (SELECT first, second, 2 * sum(CASE WHEN cell.o > 0 THEN cell.o * ln(c
 SELECT first, second, n, CAST(n_first AS BIGINT) AS n_first, CAST(n_second AS BIGINT) AS n_second, score
 FROM counted JOIN scores USING (first, second) WHERE n >= 2 AND n * total > n_first * n_second AND score >= 10.83
 """
+
+ANAGRAM_LIST_SPLIT_COMMAS = LIVE_TEXT + r"""
+SELECT signature, list_sort(list(word)) AS words
+FROM vocab GROUP BY signature HAVING sum(len(regexp_extract_all(word, '[^,]+'))) >= 2
+"""
+
+CORPUS_GROWTH = r"""
+WITH visible AS (
+  SELECT *, CAST(arrived_at AS DATE) AS arrived FROM source_files WHERE dataset = 'text' AND NOT regexp_matches(path, '(^|/)[_.][^/]*$')
+),
+live AS (
+  SELECT day, file_id FROM (SELECT DISTINCT arrived AS day FROM visible) JOIN visible ON arrived <= day
+  QUALIFY row_number() OVER (PARTITION BY day, path ORDER BY arrived_at DESC, file_id DESC) = 1
+),
+words AS (
+  SELECT file_id, unnest(regexp_extract_all(regexp_replace(line, '^' || chr(65279), CASE WHEN line_no = 1 THEN '' ELSE chr(65279) END), '[^ \t\n\r\f]+')) AS word
+  FROM (SELECT DISTINCT ON (line_id) * FROM text_lines)
+)
+SELECT day, count(DISTINCT file_id) AS n_files, count(word) AS n_tokens, count(DISTINCT word) AS n_words
+FROM live LEFT JOIN words USING (file_id) GROUP BY day
+"""

@@ -4,6 +4,7 @@ import glob
 import os
 from decimal import Decimal
 
+from keyedjobs.operators.deliveries import compare_redeliveries
 from keyedjobs.operators.ingest import repair_amounts
 from keyedjobs.sources.compaction import compact_lines, read_compacted
 from keyedjobs.sources.landing import Landing
@@ -57,3 +58,14 @@ def test_text_folders_are_read_at_any_depth(spark, scratch):
             file.write(content)
     assert sorted(row.line for row in read_lines(spark, f"{scratch}/in", recursive=True).collect()) == ["", "four", "one", "three", "two"]
     assert sorted(row.line for row in read_lines(spark, f"{scratch}/in").collect()) == ["one", "three", "two"]
+
+
+def test_redeliveries_are_compared_with_the_one_before(spark, scratch):
+    """Made-up deliveries of one path, the last two of them empty."""
+    files = [(n, "text", "/in/text/a.txt", 0, n) for n in (1, 2, 3, 4, 5)] + [(6, "text", "/in/text/_b", 0, 1), (7, "text", "/in/text/_b", 0, 2)]
+    lines = {1: ["a", "b", "b", None], 2: ["b", "a", "b", "c"], 3: ["b", "a", "b", "c"]}
+    landing = Landing(spark, write_landing(spark, f"{scratch}/in", files, lines))
+    summary, changed = compare_redeliveries(landing.files, {"text": landing.lines("text")})
+    found = {row.file_id: tuple(row[3:]) for row in summary.collect()}
+    assert found == {2: (1, 3, 1, 1, False), 3: (2, 4, 0, 0, True), 4: (3, 0, 0, 4, False), 5: (4, 0, 0, 0, True)}
+    assert {tuple(row) for row in changed.where("file_id = 2").collect()} == {(2, "c", 0, 1), (2, None, 1, 0)}

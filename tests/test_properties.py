@@ -51,8 +51,11 @@ def test_open_profile_states_equal_current_profiles(spark, base):
 
     history = A.profile_history(spark, base).where(F.col("valid_to").isNull())
     current = A.profile_upsert_merge(spark, base)
-    pick = ["account_id", "city", "occupation", "line_id"]
-    assert sorted(map(tuple, history.select(pick).collect())) == sorted(map(tuple, current.select(pick).collect()))
+    # A state keeps the line that began it, the current profile that of its latest delivery.
+    both = history.join(current, ["account_id"], "full").select(
+        history.city.eqNullSafe(current.city) & history.occupation.eqNullSafe(current.occupation) & (F.col("valid_from") <= F.col("updated_at"))
+    )
+    assert both.count() == current.count() == history.count() and all(row[0] for row in both.collect())
 
 
 def test_late_words_account_for_the_windowed_gap(spark, data_root):

@@ -1,5 +1,7 @@
 """Small hand-built inputs with the odd cases the shipped tables rarely hold."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from keyedjobs.operators import graph as G
@@ -128,3 +130,13 @@ def test_citation_lag(spark):
     g = spark.createDataFrame([(100, 90), (100, 40), (100, 120), (50, 10)], "citing bigint, cited bigint")
     got = {r.citing: (r.n_cited, r.min_gap, r.max_gap, r.median_gap) for r in G.citation_lag(g).collect()}
     assert got == {100: (3, -20, 60, 10), 50: (1, 40, 40, 40)}
+
+
+def test_associations_of_months_and_terms(spark):
+    """Made-up counts: one word marks a month, the others are spread evenly."""
+    counts = [("2026-01", "snow", 40), ("2026-01", "the", 100), ("2026-02", "the", 100), ("2026-02", "snow", 1)]
+    found = W.associations(spark.createDataFrame(counts, "month string, term string, n bigint"), "month", "term").collect()
+    cells = [(40, 140, 41), (100, 140, 200), (1, 101, 41), (100, 101, 200)]
+    score = 2 * sum(n * math.log(n * 241 / (row * column)) for n, row, column in cells)
+    assert sorted((r.month, r.term, r.n_month, r.n_term) for r in found) == [("2026-01", "snow", 140, 41), ("2026-02", "the", 101, 200)]
+    assert all(abs(r.score - score) < 1e-9 for r in found)
