@@ -26,6 +26,7 @@ from keyedjobs.storage import store
 
 MEMBER = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+PIECE = 16 << 10  # bytes given to the decompressor at a time
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Spark's text writer ends every row with a separator; an empty member between records changes nothing.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
@@ -37,6 +38,16 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def is_digest_of(stated: str, payload: bytes) -> bool:
+    """Whether a digest such as ``sha1:...``, in base32 or hexadecimal digits, fits; unknown algorithms are taken on trust."""
+    name, _, value = stated.rpartition(":")
+    try:
+        own = hashlib.new(name.lower().replace("-", "") or "sha1", payload).digest()
+    except (ValueError, TypeError):
+        return True
+    return value.upper().rstrip("=") in (base64.b32encode(own).decode().rstrip("="), own.hex().upper())
+
+
 def format_record(record_id: str, uri: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """A response record, or a revisit of ``refers_to`` that leaves its payload out."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -110,35 +121,38 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, int]:
         http, _, payload = block.partition(b"\r\n\r\n")
         stated = re.search(rb"(?im)^content-length:[ \t]*([0-9]+)", http)
         size = int(stated[1]) if stated and fields.get("warc-type") == "revisit" else len(payload)
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if digest and fields.get("warc-type") != "revisit" and digest != digest_of(payload):
+    digest = fields.get("warc-payload-digest", "")
+    if digest and fields.get("warc-type") != "revisit" and not is_digest_of(digest, payload):
         raise ValueError("payload does not match its digest")
     name = lambda key: fields[key].strip("<>") if key in fields else None
     return {
         "record_type": fields.get("warc-type"), "record_id": name("warc-record-id"), "uri": fields.get("warc-target-uri"),
-        "refers_to": name("warc-refers-to"), "payload_digest": digest or None, "payload_bytes": size, "payload": payload,
+        "refers_to": name("warc-refers-to"), "payload_digest": digest.removeprefix("sha1:") or None, "payload_bytes": size, "payload": payload,
     }, end + 4
 
 
 def parse_member(data: bytes, start: int) -> tuple[list[dict], int]:
     """The records of the gzip member at ``start`` and where it ends; ValueError if it is damaged."""
-    stream = zlib.decompressobj(wbits=31)
-    try:
-        content = stream.decompress(memoryview(data)[start:])
-    except zlib.error as e:
-        raise ValueError(f"gzip member: {e}") from None
-    if not stream.eof:
-        raise ValueError("gzip member without end")
-    records, at = [], 0
+    stream, parts, end = zlib.decompressobj(wbits=31), [], start
+    while not stream.eof:  # in small pieces, since what follows the member is copied
+        if end >= len(data):
+            raise ValueError("gzip member without end")
+        try:
+            parts.append(stream.decompress(data[end : end + PIECE]))
+        except zlib.error as e:
+            raise ValueError(f"gzip member: {e}") from None
+        end = min(end + PIECE, len(data))
+    content, records, at = b"".join(parts), [], 0
     while at < len(content):
         record, at = parse_record(content, at)
         records.append(record)
-    return records, len(data) - len(stream.unused_data)
+    return records, end - len(stream.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All valid records of an archive, and the byte ranges between them with the ``problem`` found there."""
     at, gap, problem = 0, None, None
+    member = version = -1  # where the next ones begin, once looked for
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
@@ -149,8 +163,12 @@ def salvage(data: bytes) -> Iterator[dict]:
         except ValueError as e:
             if gap is None:
                 gap, problem = at, str(e)
-            member, version = data.find(MEMBER, at + 1), VERSION.search(data, at + 1)
-            at = min([place for place in (member, version.start() if version else -1) if place >= 0], default=len(data))
+            if member <= at:
+                member = data.find(MEMBER, at + 1) % (len(data) + 1)
+            if version <= at:
+                found = VERSION.search(data, at + 1)
+                version = found.start() if found else len(data)
+            at = min(member, version)
             continue
         if gap is not None:
             yield {"start": gap, "stop": at, "problem": problem}

@@ -1,7 +1,9 @@
 """Web archives and tool calls."""
 
 import gzip
+import hashlib
 import json
+import random
 
 from keyedjobs.llm import tool_calls, warc
 
@@ -15,6 +17,8 @@ def test_archives_round_trip(spark, scratch):
     assert (got["urn:page:1"].record_type, got["urn:page:1"].refers_to, got["urn:page:1"].payload_bytes) == ("revisit", "urn:page:2", 8)
     assert bytes(got["urn:page:4"].payload).decode() == "é" * 5000
     assert got["urn:page:3"].refers_to == "urn:page:5" and got["urn:page:5"].record_type == "response"
+    warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0
 
 
 def test_damaged_archives_are_salvaged():
@@ -33,6 +37,31 @@ def test_damaged_archives_are_salvaged():
     assert list(warc.salvage(b"")) == []
 
 
+def test_untouched_records_survive_any_damage():
+    """The damage is made up for the test: bytes changed, cut out or put in at random places."""
+    chance = random.Random(7)
+    for turn in range(60):
+        parts = [
+            (gzip.compress if chance.random() < 0.5 else bytes)(warc.format_record(f"urn:page:{n}", None, chance.randbytes(chance.choice([0, 9, 40_000])), None, "2026-01-01T00:00:00Z"))
+            for n in range(8)
+        ]
+        hurt = set(chance.sample(range(8), 3))
+        for n in hurt:
+            at, size = chance.randrange(len(parts[n])), chance.randint(1, 40)
+            parts[n] = parts[n][:at] + chance.randbytes(chance.choice([0, size, 50])) + parts[n][at + size :]
+        found = list(warc.salvage(b"".join(parts)))
+        assert {f"urn:page:{n}" for n in range(8) if n not in hurt} <= {row.get("record_id") for row in found}, turn
+        assert [row["start"] for row in found[1:]] == [row["stop"] for row in found[:-1]] and found[-1]["stop"] == sum(map(len, parts))
+
+
+def test_digests_of_any_kind():
+    record = warc.format_record("urn:page:1", None, b"text", None, "2026-01-01T00:00:00Z")
+    own = f"sha1:{warc.digest_of(b'text')}".encode()
+    for digest, valid in ((b"sha256:" + hashlib.sha256(b"text").hexdigest().encode(), True), (b"md5:" + b"0" * 32, False), (b"other:x", True)):
+        rows = list(warc.salvage(record.replace(own, digest)))
+        assert ("record_id" in rows[0]) == valid
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     """The chat is made up for the test."""
     calls = spark.createDataFrame(
