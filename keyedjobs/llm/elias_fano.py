@@ -65,15 +65,15 @@ class EliasFano:
         """The numbers at the given places."""
         return ((self.select(True, at) - at).astype(np.uint64) << U(self.low_bits)) | self.low_part(at)
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of every value, or -1 where it is not among the numbers."""
+    def find(self, values: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The place of every value, or -1 where it is not among the numbers from ``begin`` up to ``stop``."""
         found = np.full(values.size, -1, np.int64)
         if not self.size:
             return found
         high, low = (values >> U(self.low_bits)).astype(np.int64), values & U((1 << self.low_bits) - 1)
         # Numbers with the same high part stand between its zero and the one before; halve that range.
-        start = np.where(high > 0, self.select(False, np.maximum(high - 1, 0)) + 1 - high, 0)
-        end = self.select(False, high) - high
+        start = np.maximum(begin, np.where(high > 0, self.select(False, np.maximum(high - 1, 0)) + 1 - high, 0))
+        end = np.minimum(stop, self.select(False, high) - high)
         first, last, open_ = start, end.copy(), np.flatnonzero(start < end)
         while open_.size:
             middle = (first[open_] + last[open_]) >> 1
@@ -103,14 +103,14 @@ class BigramTrie:
         self.step = (float(scores.max()) - self.lowest) / 65535 or 1.0 if scores.size else 1.0
         self.codes = mapped(np.rint((scores - self.lowest) / self.step).astype(np.uint16))
 
-    def n_children(self, parent: np.ndarray) -> np.ndarray:
-        return (self.pointers.get(parent + 1) - self.pointers.get(parent)).astype(np.int64)
-
     def scores(self, parent: np.ndarray, child: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
         """The score of every child under its parent, or the value of ``otherwise`` where it is not there."""
         result = otherwise.copy()
-        asked = np.flatnonzero(self.n_children(np.arange(self.pointers.size - 1))[parent] > 0)
-        at = self.children.find((parent[asked].astype(np.uint64) << U(32)) | child[asked].astype(np.uint64))
+        starts = self.pointers.get(np.arange(self.pointers.size)).astype(np.int64)
+        begin, stop = starts[parent], starts[parent + 1]
+        asked = np.flatnonzero(begin < stop)
+        wanted = (parent[asked].astype(np.uint64) << U(32)) | child[asked].astype(np.uint64)
+        at = self.children.find(wanted, begin[asked], stop[asked])
         hit = at >= 0
         result[asked[hit]] = self.lowest + self.step * self.codes[at[hit]]
         return result

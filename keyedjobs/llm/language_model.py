@@ -6,7 +6,8 @@ is ``strength``. In logarithms the part that depends on both words and the part
 that depends on one are added, and every word of a text is the first of a pair
 once and the second once. So all that a word adds to a score can be worked out
 where the occurrences of that word are gathered, and the model never has to be
-in one place: each group of words gets a trie of its own.
+in one place: each group of words gets a trie of its own. What a group adds to
+neighbouring documents goes back in one row, and they are added up together.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +110,8 @@ def score_texts(docs: DataFrame, train: str, strength: float = 2000.0, id_column
     id_type = docs.schema["id"].dataType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, train, sizes, tokens in token_blocks(batches):
+        part = TaskContext.get().partitionId() << 32
+        for block, (ids, train, sizes, tokens) in enumerate(token_blocks(batches)):
             doc, previous = np.repeat(np.arange(sizes.size), sizes), before(tokens)
             place, pairs = tokens.copy(), pair_keys(tokens, previous)
             split = lookup(often, tokens) > 0
@@ -117,29 +120,35 @@ def score_texts(docs: DataFrame, train: str, strength: float = 2000.0, id_column
             place[split] += mixed(doc[split].astype(np.uint64))
             group = (mixed(place) % np.uint64(groups)).astype(np.uint16 if groups < 1 << 16 else np.uint32)
             order = np.argsort(group, kind="stable")
-            ends = np.cumsum(np.bincount(group, minlength=groups))
-            for n, (start, end) in enumerate(zip([0, *ends], ends)):
-                if start == end:
-                    continue
+            used, starts = np.unique(group[order], return_index=True)
+            for n, start, end in zip(used, starts, [*starts[1:], order.size]):
                 own = order[start:end]
                 vocabulary, word = np.unique(tokens[own], return_inverse=True)
                 of, count = np.unique(doc[own], return_counts=True)
+                row = lambda values, kind: pa.array([values], pa.list_(kind))
+                names = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([n], pa.int32()),
-                    "ids": pa.ListArray.from_arrays(pa.array([0, of.size], pa.int32()), ids.take(pa.array(of))),
-                    "train": pa.array([train[of]], pa.list_(pa.bool_())),
-                    "sizes": pa.array([count.astype(np.int32)], pa.list_(pa.int32())),
-                    "vocabulary": pa.array([vocabulary.view(np.int64)], pa.list_(pa.int64())),
-                    "word": pa.array([word.astype(np.int32)], pa.list_(pa.int32())),
-                    "previous": pa.array([previous[own].view(np.int32)], pa.list_(pa.int32())),
+                    "block": pa.array([part + block], pa.int64()),
+                    # The documents are named once for each block.
+                    "ids": names if not start else pa.nulls(1, names.type),
+                    "sizes": row(sizes if not start else None, pa.int64()),
+                    "docs": row(of.astype(np.int32), pa.int32()),
+                    "train": row(train[of], pa.bool_()),
+                    "counts": row(count.astype(np.int32), pa.int32()),
+                    "vocabulary": row(vocabulary.view(np.int64), pa.int64()),
+                    "word": row(word.astype(np.int32), pa.int32()),
+                    "previous": row(previous[own].view(np.int32), pa.int32()),
                 })
 
+    def column(table: pa.Table, name: str) -> list[np.ndarray]:
+        return [row.values.to_numpy(zero_copy_only=False) for row in table.column(name) if row.is_valid]
+
     def score(table: pa.Table) -> pa.Table:
-        column = lambda name: [row.values.to_numpy(zero_copy_only=False) for row in table.column(name)]
-        tokens = np.concatenate([v[w] for v, w in zip(column("vocabulary"), column("word"))]).view(np.uint64)
-        previous = np.concatenate(column("previous")).view(np.uint32)
-        sizes = np.concatenate(column("sizes"))
-        learned = np.repeat(np.concatenate(column("train")), sizes)
+        tokens = np.concatenate([v[w] for v, w in zip(column(table, "vocabulary"), column(table, "word"))]).view(np.uint64)
+        previous = np.concatenate(column(table, "previous")).view(np.uint32)
+        counts = np.concatenate(column(table, "counts"))
+        learned = np.repeat(np.concatenate(column(table, "train")), counts)
         words, word = np.unique(tokens, return_inverse=True)
         own = np.bincount(word[learned], minlength=words.size)
         count = np.maximum(lookup(often, words), own)  # a frequent word is only partly here
@@ -153,19 +162,27 @@ def score_texts(docs: DataFrame, train: str, strength: float = 2000.0, id_column
         trie = BigramTrie(parent, child, np.log10(n + strength * base[parent]), words.size)
         together = trie.scores(word, previous, np.log10(strength * base)[word])
         alone = np.log10(count + strength)[word]
-        doc = np.repeat(np.arange(sizes.size), sizes)
-        add = lambda values: pa.array(np.bincount(doc, values, sizes.size))
+        doc = np.repeat(np.arange(counts.size), counts)
+        ends = pa.array(np.cumsum([0, *map(len, column(table, "docs"))]), pa.int32())
+        add = lambda values, kind: pa.ListArray.from_arrays(ends, pa.array(np.bincount(doc, values, counts.size).astype(kind)))
+        return table.select(["block", "ids", "sizes", "docs"]).combine_chunks().append_column(
+            "known", add(count[word] > 0, np.int32)
+        ).append_column("base", add(np.log10(base)[word], np.float64)).append_column("score", add(together - alone, np.float32))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """The documents of a block, from what all groups say of them."""
+        sizes, docs = column(table, "sizes")[0], np.concatenate(column(table, "docs"))
+        ids = next(row.values for row in table.column("ids") if row.is_valid)
+        add = lambda name: pa.array(np.bincount(docs, np.concatenate(column(table, name)), sizes.size))
         return pa.table({
-            "id": pa.concat_arrays([row.values for row in table.column("ids")]),
-            "n_tokens": pa.array(sizes, pa.int64()),
-            "n_known": add(count[word] > 0).cast(pa.int64()),
-            "base_score": add(np.log10(base)[word]),
-            "score": add(together - alone),
+            "id": ids, "n_tokens": sizes, "n_known": add("known").cast(pa.int64()), "base_score": add("base"), "score": add("score"),
         })
 
-    dealt = docs.mapInArrow(deal, f"""part int, ids array<{id_type}>, train array<boolean>, sizes array<int>,
+    named = f"block bigint, ids array<{id_type}>, sizes array<bigint>, docs array<int>"
+    dealt = docs.mapInArrow(deal, f"""part int, {named}, train array<boolean>, counts array<int>,
         vocabulary array<bigint>, word array<int>, previous array<int>""")
-    sums = dealt.groupBy("part").applyInArrow(score, f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
+    scored = dealt.groupBy("part").applyInArrow(score, f"{named}, known array<int>, base array<double>, score array<float>")
+    sums = scored.groupBy("block").applyInArrow(add_up, f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
     return sums.groupBy(F.col("id").alias(id_column)).agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         F.sum("base_score").alias("base_score"), F.sum("score").alias("score"),
