@@ -90,7 +90,6 @@ def shared_neighbour_pairs(
     member: str,
     min_common: int,
     heavy_degree: int = 1000,
-    broadcast_limit: int = 5_000_000,
 ) -> DataFrame:
     """Pairs of members (a < b) sharing at least ``min_common`` groups: (a, b, n_common).
 
@@ -106,12 +105,12 @@ def shared_neighbour_pairs(
 
     The exact count is the light count plus the size of the intersection of
     the two members' (short) heavy-group lists. Those lists exist only for
-    members of heavy groups; they are joined to the candidates by broadcast
-    when there are at most ``broadcast_limit`` of them (checked), by shuffle
-    otherwise, and not at all when there are no heavy groups.
+    members of heavy groups. They are stored, so Spark knows their size when it
+    joins them to the candidates.
     """
     e = materialize(edges.select(F.col(group).alias("g"), F.col(member).alias("m")))
-    size = e.groupBy("g").agg(F.count(F.lit(1)).alias("deg"))
+    # Once stored, the sizes are joined by a shuffle of their own, in which Spark can split a hub.
+    size = store(e.groupBy("g").agg(F.count(F.lit(1)).alias("deg")), "group-sizes")
     sized = e.join(size, "g")
     light = sized.where(F.col("deg") <= heavy_degree).select("g", "m")
     heavy = sized.where(F.col("deg") > heavy_degree).select("g", "m")
@@ -124,10 +123,8 @@ def shared_neighbour_pairs(
     )
     # Members of heavy groups and their heavy-group lists: small next to the
     # edges, and used several times, so computed once.
-    checkpoint_root(edges.sparkSession)
-    heavy_sets = materialize(heavy.groupBy("m").agg(F.sort_array(F.collect_list("g")).alias("hs")))
-    n_heavy_members = heavy_sets.count()
-    if n_heavy_members == 0:
+    heavy_sets = store(heavy.groupBy("m").agg(F.sort_array(F.collect_list("g")).alias("hs")), "heavy-groups")
+    if heavy_sets.isEmpty():
         return light_pairs.where(F.col("n_common") >= min_common)
 
     candidates = light_pairs
@@ -146,9 +143,8 @@ def shared_neighbour_pairs(
             heavy_pairs.withColumn("n_common", F.lit(0).cast("bigint"))
         ).groupBy("a", "b").agg(F.max("n_common").alias("n_common"))
 
-    lists = F.broadcast(heavy_sets) if n_heavy_members <= broadcast_limit else heavy_sets
-    hs_a = lists.select(F.col("m").alias("a"), F.col("hs").alias("hs_a"))
-    hs_b = lists.select(F.col("m").alias("b"), F.col("hs").alias("hs_b"))
+    hs_a = heavy_sets.select(F.col("m").alias("a"), F.col("hs").alias("hs_a"))
+    hs_b = heavy_sets.select(F.col("m").alias("b"), F.col("hs").alias("hs_b"))
     scored = candidates.join(hs_a, "a", "left").join(hs_b, "b", "left").select(
         "a",
         "b",
