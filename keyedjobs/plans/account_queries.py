@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedjobs.functions.text import comma_fields
 from keyedjobs.operators import accounts as A
 from keyedjobs.operators.ingest import parse_amounts, parse_citations, parse_profiles, quarantine_reason, repair_amounts
+from keyedjobs.operators.sharing import pseudonym
 from keyedjobs.sources.landing import HEADERS, Landing
 from keyedjobs.storage import store
 
@@ -142,6 +146,27 @@ def credit_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
     return payments
 
 
+def shareable_tables(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """Write the valid amounts and profiles with pseudonyms for account numbers and names; return both.
+
+    The same secret gives the same pseudonyms in every run. Without one, the
+    environment variable ``PSEUDONYM_SECRET`` is used, and if that is unset, a new
+    random secret that nobody learns, so this run's tables join only each other.
+    """
+    secret = secret or os.environ.get("PSEUDONYM_SECRET") or secrets.token_hex(32)
+    account = pseudonym("account_id", "account", secret).alias("account_key")
+    none = F.lit(None)
+    shared_amounts = amount_ingest(spark, base_dir).select(
+        F.lit("amounts").alias("dataset"), "line_id", account, pseudonym("name", "name", secret).alias("name_key"), "amount",
+        none.cast("string").alias("city"), none.cast("string").alias("occupation"),
+    )
+    shared_profiles = profile_ingest(spark, base_dir).select(
+        F.lit("profiles").alias("dataset"), "line_id", account, none.cast("string").alias("name_key"),
+        none.cast("decimal(18,2)").alias("amount"), "city", "occupation",
+    )
+    return store(shared_amounts, "shareable-amounts").unionByName(store(shared_profiles, "shareable-profiles"))
+
+
 def amount_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live amount lines that are neither the header nor well formed: (line_id, file_id, line)."""
     return amounts(spark, base_dir)[1]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from keyedjobs.functions.text import n_code_points, signature, tokens
 from keyedjobs.operators import words as W
+from keyedjobs.operators.completions import complete_terms
 from keyedjobs.operators.deliveries import corpus_by_day, utc_day
+from keyedjobs.operators.ladders import word_ladders
 from keyedjobs.operators.spelling import suggest_spellings
 from keyedjobs.sources.landing import Landing, join_files
 
@@ -159,6 +161,16 @@ def spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     return suggest_spellings(folded_terms(spark, base_dir))
 
 
+def word_completions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most frequent terms for every beginning that several terms share."""
+    return complete_terms(folded_terms(spark, base_dir))
+
+
+def anagram_ladders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that grow out of shorter ones by one letter at a time, with a longest way there."""
+    return word_ladders(vocabulary(spark, base_dir))
+
+
 def folded_anagram_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Anagram groups of folded terms: (signature, words, n_words)."""
     terms = folded_terms(spark, base_dir).select(F.col("term").alias("word"))
