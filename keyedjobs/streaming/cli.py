@@ -9,6 +9,7 @@ files of one dataset as Parquet (any sub-folder layout; pass a glob).
     python -m keyedjobs.streaming.cli windowed_word_count LINES MANIFEST OUT CHECKPOINT
     python -m keyedjobs.streaming.cli reverse_citations LINES MANIFEST OUT CHECKPOINT
     python -m keyedjobs.streaming.cli citation_dedup LINES MANIFEST OUT CHECKPOINT
+    python -m keyedjobs.streaming.cli overdraft_alerts LINES MANIFEST OUT CHECKPOINT
     python -m keyedjobs.streaming.cli amount_enrichment AMOUNT_LINES PROFILE_LINES MANIFEST OUT CHECKPOINT
     python -m keyedjobs.streaming.cli incremental DATASET LANDING MANIFEST_GLOB STATE CHECKPOINT
 
@@ -34,6 +35,7 @@ SINGLE_STREAM = {
     "windowed_word_count": S.run_windowed_word_count,
     "reverse_citations": S.run_reverse_citations,
     "citation_dedup": S.run_citation_dedup,
+    "overdraft_alerts": S.run_overdraft_alerts,
 }
 MERGES = {"text": I.word_count_merge, "citations": I.reverse_citations_merge, "profiles": I.profile_merge}
 LINE_TABLE = {"text": "text_lines", "citations": "citation_lines", "profiles": "profile_lines"}

@@ -3,11 +3,11 @@
 The manifest (source_files) is read as a stream: each run picks up the
 deliveries recorded since the last committed run, in micro-batches, and the
 streaming checkpoint records which deliveries were processed. Every
-micro-batch merges its deliveries into the previous snapshot of the job's
-tables and writes a new snapshot tagged with its batch id (see
-``batches``). A micro-batch replayed after a stop reads the same previous
-snapshot and writes the same new one, so stopping and restarting at any
-moment neither loses nor double-counts a delivery.
+micro-batch adds the changes that its deliveries make to the job's tables (see
+``MergedTable``), so a small delivery costs little, however large the tables are.
+A micro-batch replayed after a stop reads the same earlier batches and writes the
+same changes, so stopping and restarting at any moment neither loses nor
+double-counts a delivery.
 
 Per dataset the job keeps ``applied``: the delivery currently in force for
 each visible path. A new delivery of a path replaces the old one: its
@@ -19,14 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedjobs.operators import graph as G
 from keyedjobs.operators.ingest import parse_profiles
 from keyedjobs.operators.words import tokenize
 from keyedjobs.sources.landing import HEADERS, clean_line, is_hidden, join_files
-from keyedjobs.streaming.batches import read_batches, run_available, write_attempt
+from keyedjobs.streaming.batches import MergedTable, run_available
 
 APPLIED_SCHEMA = "path string, file_id bigint, arrived_at timestamp"
 MANIFEST_SCHEMA = (
@@ -35,34 +35,31 @@ MANIFEST_SCHEMA = (
 )
 
 
-def snapshot_before(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
-    """The table as of the latest snapshot older than ``batch_id`` (or the latest one)."""
-    rows = read_batches(spark, path, schema)
-    if batch_id is not None:
-        rows = rows.where(F.col("batch_id") < batch_id)
-    last = rows.select(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, "batch_id", "left_semi").drop("batch_id")
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The delivery in force for each path: the latest to arrive, of these the greatest file_id."""
+    latest = F.max(F.struct("arrived_at", "file_id")).alias("latest")
+    return deliveries.groupBy("path").agg(latest).select("path", "latest.file_id", "latest.arrived_at")
+
+
+def applied_deliveries(spark: SparkSession, state: str) -> MergedTable:
+    return MergedTable(spark, f"{state}/applied_changes", APPLIED_SCHEMA, latest_deliveries)
 
 
 def _changes(spark: SparkSession, state: str, deliveries: DataFrame, dataset: str, batch_id: int):
-    """New ``applied`` snapshot plus the file_ids whose lines leave (-1) or enter (+1)."""
-    prev = snapshot_before(spark, f"{state}/applied", APPLIED_SCHEMA, batch_id)
-    new = deliveries.where((F.col("dataset") == dataset) & ~is_hidden("path")).select("path", "file_id", "arrived_at")
-    latest_first = Window.partitionBy("path").orderBy(F.col("arrived_at").desc(), F.col("file_id").desc())
-    applied = (
-        prev.unionByName(new)
-        .withColumn("_rk", F.row_number().over(latest_first))
-        .where(F.col("_rk") == 1)
-        .drop("_rk")
-    )
-    old = prev.select("path", F.col("file_id").alias("old_id"))
-    moved = applied.join(old, "path", "left").where(
-        F.col("old_id").isNull() | (F.col("old_id") != F.col("file_id"))
-    )
+    """Deliveries that come into force, and the file_ids whose lines leave (-1) or enter (+1)."""
+    new = latest_deliveries(deliveries.where((F.col("dataset") == dataset) & ~is_hidden("path")).select("path", "file_id", "arrived_at"))
+    earlier = applied_deliveries(spark, state).changes_before(batch_id).join(new.select("path"), "path", "left_semi")
+    old = latest_deliveries(earlier).select("path", F.struct("arrived_at", "file_id").alias("old"))
+    moved = new.join(old, "path", "left").where(F.col("old").isNull() | (F.struct("arrived_at", "file_id") > F.col("old")))
     signs = moved.select("file_id", F.lit(1).alias("sign")).unionByName(
-        moved.where(F.col("old_id").isNotNull()).select(F.col("old_id").alias("file_id"), F.lit(-1).alias("sign"))
+        moved.where(F.col("old").isNotNull()).select("old.file_id", F.lit(-1).alias("sign"))
     )
-    return applied, signs
+    return moved.select("path", "file_id", "arrived_at"), signs
+
+
+def summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge changes of counts: the sum of n for each key, without keys that it leaves at zero."""
+    return lambda changes: changes.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
 
 def _signed_lines(lines: DataFrame, signs: DataFrame, dedupe: bool = False) -> DataFrame:
@@ -86,62 +83,52 @@ def run_incremental(
 # -------------------------------------------------------------- word counts
 
 
+def word_counts(spark: SparkSession, state: str) -> MergedTable:
+    return MergedTable(spark, f"{state}/count_changes", "word string, n bigint", summed("word"))
+
+
 def word_count_merge(spark: SparkSession, lines: DataFrame, state: str) -> Callable[[DataFrame, int], None]:
-    """Merge step keeping ``state/counts`` (word, n) equal to the live text files' word counts."""
+    """Merge step keeping the word counts in ``state`` equal to those of the live text files."""
 
     def merge(deliveries: DataFrame, batch_id: int) -> None:
         applied, signs = _changes(spark, state, deliveries, "text", batch_id)
-        delta = (
-            tokenize(_signed_lines(lines, signs), keep=("sign",), positions=False)
-            .groupBy("word").agg(F.sum("sign").alias("d"))
-        )
-        prev = snapshot_before(spark, f"{state}/counts", "word string, n bigint", batch_id)
-        counts = (
-            prev.join(delta, "word", "full")
-            .select("word", (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("n"))
-            .where(F.col("n") > 0)
-        )
-        write_attempt(counts, f"{state}/counts", batch_id)
-        write_attempt(applied, f"{state}/applied", batch_id)
+        words = tokenize(_signed_lines(lines, signs), keep=("sign",), positions=False)
+        word_counts(spark, state).add(words.groupBy("word").agg(F.sum("sign").alias("n")), batch_id)
+        applied_deliveries(spark, state).add(applied, batch_id)
 
     return merge
 
 
 def read_word_counts(spark: SparkSession, state: str) -> DataFrame:
-    return snapshot_before(spark, f"{state}/counts", "word string, n bigint")
+    return word_counts(spark, state).current()
 
 
 # -------------------------------------------------------- reverse citations
 
-PAIR_SCHEMA = "cited string, citing string, n bigint"
+def citation_pairs(spark: SparkSession, state: str) -> MergedTable:
+    return MergedTable(spark, f"{state}/pair_changes", "cited string, citing string, n bigint", summed("cited", "citing"))
 
 
 def reverse_citations_merge(spark: SparkSession, lines: DataFrame, state: str) -> Callable[[DataFrame, int], None]:
-    """Merge step keeping ``state/pairs`` (cited, citing, n): edge lines per text pair.
+    """Merge step keeping (cited, citing, n) in ``state``: edge lines per text pair.
 
-    Counting pairs lets a replaced file's edges be subtracted exactly; the
-    adjacency lists are rendered from the counts when read.
+    Counting pairs lets a replaced file's edges be subtracted exactly, and a new
+    citation of a patent that many cite adds a row instead of writing a long list
+    again; the adjacency lists are put together when read.
     """
 
     def merge(deliveries: DataFrame, batch_id: int) -> None:
         applied, signs = _changes(spark, state, deliveries, "citations", batch_id)
         signed = _signed_lines(lines, signs, dedupe=True)
-        edges = G.text_edges(signed, HEADERS["citations"]).join(signed.select("line_id", "sign"), "line_id")
-        delta = edges.groupBy("cited", "citing").agg(F.sum("sign").alias("d"))
-        prev = snapshot_before(spark, f"{state}/pairs", PAIR_SCHEMA, batch_id)
-        pairs = (
-            prev.join(delta, ["cited", "citing"], "full")
-            .select("cited", "citing", (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("n"))
-            .where(F.col("n") > 0)
-        )
-        write_attempt(pairs, f"{state}/pairs", batch_id)
-        write_attempt(applied, f"{state}/applied", batch_id)
+        edges = G.text_edges(signed, HEADERS["citations"], keep=("sign",))
+        citation_pairs(spark, state).add(edges.groupBy("cited", "citing").agg(F.sum("sign").alias("n")), batch_id)
+        applied_deliveries(spark, state).add(applied, batch_id)
 
     return merge
 
 
 def read_reverse_citations(spark: SparkSession, state: str) -> DataFrame:
-    pairs = snapshot_before(spark, f"{state}/pairs", PAIR_SCHEMA)
+    pairs = citation_pairs(spark, state).current()
     return pairs.groupBy("cited").agg(
         F.sort_array(F.flatten(F.collect_list(F.array_repeat("citing", F.col("n").cast("int"))))).alias("citing_ids")
     )
@@ -152,11 +139,20 @@ def read_reverse_citations(spark: SparkSession, state: str) -> DataFrame:
 PROFILE_SCHEMA = "account_id bigint, city string, occupation string, updated_at timestamp, line_id bigint"
 
 
+def latest_profiles(profiles: DataFrame) -> DataFrame:
+    """One row for each account: that of the latest-arriving file, then the greatest line_id."""
+    pick = F.max_by(F.struct("city", "occupation", "updated_at", "line_id"), F.struct("updated_at", "line_id"))
+    return profiles.groupBy("account_id").agg(pick.alias("p")).select("account_id", "p.city", "p.occupation", "p.updated_at", "p.line_id")
+
+
+def current_profiles(spark: SparkSession, state: str) -> MergedTable:
+    return MergedTable(spark, f"{state}/profile_changes", PROFILE_SCHEMA, latest_profiles)
+
+
 def profile_merge(spark: SparkSession, lines: DataFrame, state: str) -> Callable[[DataFrame, int], None]:
-    """Merge step upserting valid profile rows into ``state/profiles`` keyed by account.
+    """Merge step upserting valid profile rows into the table in ``state`` keyed by account.
 
-    The row kept per account is the one of the latest-arriving file, then the
-    greatest line_id; applying a delivery twice cannot change the table.
+    Applying a delivery twice cannot change the table.
     """
 
     def merge(deliveries: DataFrame, batch_id: int) -> None:
@@ -164,15 +160,10 @@ def profile_merge(spark: SparkSession, lines: DataFrame, state: str) -> Callable
         rows = join_files(lines.where(F.col("line").isNotNull()), files).withColumn("line", clean_line())
         valid, _ = parse_profiles(rows, HEADERS["profiles"], keep=("arrived_at",))
         incoming = valid.select("account_id", "city", "occupation", F.col("arrived_at").alias("updated_at"), "line_id")
-        prev = snapshot_before(spark, f"{state}/profiles", PROFILE_SCHEMA, batch_id)
-        pick = F.max_by(F.struct("city", "occupation", "updated_at", "line_id"), F.struct("updated_at", "line_id"))
-        merged = prev.unionByName(incoming).groupBy("account_id").agg(pick.alias("p")).select(
-            "account_id", "p.city", "p.occupation", "p.updated_at", "p.line_id"
-        )
-        write_attempt(merged, f"{state}/profiles", batch_id)
+        current_profiles(spark, state).add(incoming, batch_id)
 
     return merge
 
 
 def read_profiles(spark: SparkSession, state: str) -> DataFrame:
-    return snapshot_before(spark, f"{state}/profiles", PROFILE_SCHEMA)
+    return current_profiles(spark, state).current()

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from keyedjobs.operators import graph as G
 from keyedjobs.operators.ingest import parse_amounts, parse_profiles
+from keyedjobs.operators.running import running_totals
 from keyedjobs.operators.words import tokenize
 from keyedjobs.sources.landing import HEADERS, clean_line, first_deliveries, join_files
 from keyedjobs.streaming.batches import (
+    MergedTable,
     attempt_writer,
     latest_per_key,
     read_batches,
@@ -210,3 +212,52 @@ def read_amount_enrichment(spark: SparkSession, out: str) -> DataFrame:
         spark, f"{out}/enriched",
         "line_id bigint, account_id bigint, amount decimal(18,2), city string, occupation string, profile_line_id bigint",
     ).drop("batch_id")
+
+
+def add_balances(changes: DataFrame) -> DataFrame:
+    """One row for each account: the sum of its amounts, and whether it has had its alert."""
+    return changes.groupBy("account_id").agg(F.sum("balance").cast("decimal(38,2)").alias("balance"), F.max("alerted").alias("alerted"))
+
+
+def run_overdraft_alerts(amount_lines: DataFrame, files: DataFrame, out: str, checkpoint: str) -> None:
+    """Append one alert to ``out/alerts`` for every account whose balance falls below zero.
+
+    Balances follow the order in which files arrived, then line_id. Between
+    batches, ``out/balances`` keeps what each account holds and whether it has had
+    its alert. A file that reaches the stream in a later batch than files that arrived
+    after it counts from that batch on, since alerts are never revised.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        amounts, _ = parse_amounts(batch, HEADERS["amounts"], keep=("arrived_at",))
+        balances = MergedTable(spark, f"{out}/balances", "account_id bigint, balance decimal(38,2), alerted boolean", add_balances)
+        # What an account held before is its first entry, so even the busiest account needs no join.
+        held = balances.changes_before(batch_id).join(amounts.select("account_id").distinct(), "account_id", "left_semi")
+        no = F.lit(None)
+        entries = amounts.select("account_id", "arrived_at", "line_id", F.col("amount").cast("decimal(38,2)"), F.lit(0).alias("alert")).unionByName(
+            add_balances(held).select(
+                "account_id", no.cast("timestamp").alias("arrived_at"), no.cast("bigint").alias("line_id"),
+                F.col("balance").alias("amount"), F.col("alerted").cast("int").alias("alert"),
+            )
+        )
+        totals = running_totals(entries, ["account_id"], ["arrived_at", "line_id"], {"balance": F.col("amount"), "alerts": F.col("alert")})
+        first = F.min_by(F.struct("line_id", "balance", "arrived_at"), F.struct("arrived_at", "line_id")).alias("first")
+        alerts = totals.where("line_id IS NOT NULL AND balance < 0 AND alerts = 0").groupBy("account_id").agg(first).select(
+            "account_id", "first.line_id", F.col("first.balance").cast("decimal(38,2)").alias("balance"), "first.arrived_at"
+        ).persist()
+        write_attempt(alerts, f"{out}/alerts", batch_id)
+        balances.add(
+            amounts.select("account_id", F.col("amount").cast("decimal(38,2)").alias("balance"), F.lit(False).alias("alerted")).unionByName(
+                alerts.select("account_id", F.lit(0).cast("decimal(38,2)").alias("balance"), F.lit(True).alias("alerted"))
+            ), batch_id,
+        )
+        alerts.unpersist()
+        batch.unpersist()
+
+    run_available(delivered_rows(amount_lines, files, "amounts").writeStream.foreachBatch(write), checkpoint)
+
+
+def read_overdraft_alerts(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/alerts", "account_id bigint, line_id bigint, balance decimal(38,2), arrived_at timestamp").drop("batch_id")

@@ -67,6 +67,13 @@ def streaming_amount_enrichment(spark: SparkSession, base_dir: str) -> DataFrame
     return S.read_amount_enrichment(spark, f"{work}/table")
 
 
+def streaming_overdraft_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = fresh_folder(spark, "streaming-overdraft-alerts")
+    S.run_overdraft_alerts(line_stream(spark, base_dir, "amount_lines"), read_table(spark, base_dir, "source_files"),
+                           f"{work}/table", f"{work}/checkpoint")
+    return S.read_overdraft_alerts(spark, f"{work}/table")
+
+
 def manifest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The delivery manifest (source_files) read as a stream of newly recorded deliveries."""
     return spark.readStream.schema(I.MANIFEST_SCHEMA).parquet(f"{base_dir.rstrip('/')}/{{source_files}}.parquet")

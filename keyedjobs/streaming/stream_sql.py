@@ -5,6 +5,7 @@ tables the streaming jobs leave behind with these queries.
 """
 
 from keyedjobs.plans import citation_sql as _citation_sql
+from keyedjobs.plans import table_sql as _table_sql
 from keyedjobs.plans import text_sql as _text_sql
 
 
@@ -78,3 +79,10 @@ def _earliest(sql: str) -> str:
 STREAMING_WORD_COUNT = _earliest(_text_sql.WORD_COUNT)
 
 STREAMING_REVERSE_CITATIONS = _earliest(_citation_sql.REVERSE_CITATIONS)
+
+STREAMING_OVERDRAFT_ALERTS = f"""
+SELECT account_id, arg_min(line_id, place) AS line_id, arg_min(balance, place) AS balance, min(place).arrived_at AS arrived_at
+FROM (SELECT *, {{'arrived_at': arrived_at, 'line_id': line_id}} AS place
+      FROM ({_earliest(_table_sql.ACCOUNT_LEDGER)}) JOIN (SELECT line_id, arrived_at FROM amount_lines JOIN source_files USING (file_id)) USING (line_id))
+WHERE balance < 0 GROUP BY account_id
+"""

@@ -7,7 +7,7 @@ from keyedjobs.plans import citation_queries as C
 from keyedjobs.plans import text_queries as T
 from keyedjobs.streaming import incremental as I
 from keyedjobs.streaming import jobs as S
-from keyedjobs.streaming.batches import LINE_SCHEMA, read_batches, write_attempt
+from keyedjobs.streaming.batches import LINE_SCHEMA, MergedTable, parts_after, read_batches, write_attempt
 from tests.landing import FILE_SCHEMA, write_landing
 
 # Made-up deliveries: file 3 is hidden, file 4 redelivers file 1's path with
@@ -213,3 +213,34 @@ def test_profile_history_keeps_replaced_deliveries(spark, scratch):
     base = write_landing(spark, f"{scratch}/landing", files, {1: ["7,Oslo,x"], 2: ["7,Rome,x"], 3: ["7,Oslo,x"]})
     got = A.profile_history(spark, base).orderBy("valid_from").collect()
     assert [r.city for r in got] == ["Oslo", "Rome", "Oslo"]
+
+
+def test_merged_table_reads_few_parts_and_survives_replays(spark, scratch):
+    table = MergedTable(spark, f"{scratch}/t", "word string, n bigint", I.summed("word"))
+    assert table.current().count() == 0
+    for batch in range(7):
+        change = spark.createDataFrame([(f"w{batch}", 1), ("all", batch), ("gone", 1 if batch == 2 else -1 if batch == 5 else 0)], "word string, n bigint")
+        for _ in range(1 + batch % 2):  # every other batch is replayed
+            table.add(change, batch)
+        assert dict(rows(table.current()))["all" if batch else "w0"] == (sum(range(batch + 1)) or 1)
+    assert rows(table.current()) == sorted([("all", 21)] + [(f"w{batch}", 1) for batch in range(7)])
+    assert parts_after(7) == [6, 5, 3] and parts_after(8) == [7]
+    # The seventh batch completes no larger part, so it holds its own changes alone.
+    assert rows(read_batches(spark, f"{scratch}/t", "word string, n bigint").where("batch_id = 6").drop("batch_id")) == [("all", 6), ("w6", 1)]
+
+
+def test_overdraft_alerts_are_written_once_over_several_runs(spark, scratch):
+    """Made-up accounts: 1 falls below zero twice, 2 in the second run, 3 touches zero, 4 recovers within its first file."""
+    files = [(n, "amounts", f"/landing/amounts/f{n}", 0, n) for n in (1, 2, 3)] + [(4, "amounts", "/landing/amounts/f1", 0, 9)]
+    base = write_landing(spark, f"{scratch}/landing", files, {
+        1: ["id,name,amount", "1,a,5", "1,a,-6.50", "2,b,10", "3,c,1", "3,c,-1", "4,d,-2", "4,d,7"],
+        2: ["2,b,-10.01", "1,a,100", "x"], 3: ["2,b,50", "1,a,-500", "4,d,-4", "3,c,0"], 4: ["3,c,-9"],
+    })
+    manifest, lines = spark.read.parquet(f"{base}/source_files.parquet"), spark.read.parquet(f"{base}/amount_lines.parquet")
+    seen = []
+    for n in (1, 2, 3, 4):
+        stage(lines, f"{scratch}/in", [n])
+        S.run_overdraft_alerts(stream(spark, f"{scratch}/in"), manifest, f"{scratch}/out", f"{scratch}/ck")
+        seen.append([(account, line, float(balance)) for account, line, balance, _ in rows(S.read_overdraft_alerts(spark, f"{scratch}/out"))])
+    assert seen[0] == [(1, 3, -1.5), (4, 7, -2.0)]
+    assert seen[1] == seen[2] == seen[3] == [(1, 3, -1.5), (2, 9, -0.01), (4, 7, -2.0)]
