@@ -35,16 +35,26 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     )
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(doc, row): every row of ``docs`` with a number of its own, as ids may be null or repeated."""
+    return store(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    others = store(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates, a null id being smallest."""
+    rows = numbered(docs)
+    texts = rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text")
+    others = store(near_duplicates(texts).where("doc_id <> component_id").select("doc_id.row"), "near-duplicates")
+    return rows.join(others, "row", "left_anti").select("doc.*")
 
 
 def reject_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = store(find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    texts = rows.select(F.col("row").alias("doc_id"), "doc.text")
+    found = find_leaks(texts, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaks = store(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return rows.join(leaks, "row", "left_anti").select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
