@@ -22,11 +22,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedjobs.functions.text import comma_fields
+from keyedjobs.operators.running import running_totals
 from keyedjobs.session import checkpoint_root
 from keyedjobs.storage import store
 
@@ -419,8 +420,10 @@ def _random_pairs(g: DataFrame, seed: int) -> DataFrame:
     """
     nodes = g.select(F.col("citing").alias("n")).unionByName(g.select(F.col("cited").alias("n"))).distinct()
     citers = g.select(F.col("citing").alias("n")).distinct()
-    ra = citers.select(F.col("n").alias("citing"), F.row_number().over(Window.orderBy(F.rand(seed))).alias("r"))
-    rb = nodes.select(F.col("n").alias("cited"), F.row_number().over(Window.orderBy(F.rand(seed + 1))).alias("r"))
+    shuffled = lambda patents, name, seed: running_totals(
+        patents.select(F.col("n").alias(name), F.xxhash64("n", F.lit(seed)).alias("place")), [], ["place"], {"r": F.lit(1)}
+    )
+    ra, rb = shuffled(citers, "citing", seed).drop("place"), shuffled(nodes, "cited", seed + 1).drop("place")
     return (
         ra.join(rb, "r").where(F.col("citing") != F.col("cited"))
         .join(g.select("citing", "cited"), ["citing", "cited"], "left_anti")
