@@ -1,37 +1,62 @@
-"""Learned representations of the text corpus, with Spark MLlib."""
+"""Learned representations of the text corpus."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyedjobs.storage import store
 
-def word_vectors(
-    token_rows: DataFrame,
-    vector_size: int = 32,
-    min_count: int = 5,
-    window: int = 5,
-    seed: int = 42,
-    partitions: int = 8,
-) -> DataFrame:
-    """Skip-gram vectors for every word occurring at least ``min_count`` times.
+
+def neighbour_counts(token_rows: DataFrame, window: int) -> DataFrame:
+    """(word, near, n): how often two words stand at most ``window`` places apart in a line, for both orders."""
+    length = F.size("tokens") - F.col("apart")
+    pairs = (
+        token_rows.select("tokens", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("apart")).where(length > 0)
+        .select(F.explode(F.arrays_zip(F.slice("tokens", F.lit(1), length).alias("a"), F.slice("tokens", F.col("apart") + 1, length).alias("b"))).alias("p"))
+        .groupBy(F.col("p.a").alias("word"), F.col("p.b").alias("near")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    pairs = store(pairs, "word-neighbours")
+    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), "n"))
+
+
+def word_vectors(token_rows: DataFrame, counts: DataFrame, vector_size: int = 32, min_count: int = 5, window: int = 5, seed: int = 42) -> DataFrame:
+    """(word, n, vector) for every word occurring at least ``min_count`` times: words used alike point the same way.
 
     ``token_rows`` has one ``tokens`` array per line, so neighbourhoods never
-    span lines. MLlib trains on ``partitions`` partitions and averages the
-    partial models; its vocabulary (the frequent words only) and the model are
-    held by the driver and broadcast, so ``min_count`` bounds their size.
+    span lines, and ``counts`` each word with its occurrences, n. A word is
+    described by all its neighbours, each weighted by how much more often the
+    two meet than chance explains (positive pointwise mutual information). A
+    random projection shortens this to ``vector_size`` numbers: every neighbour's
+    weight is added or subtracted by the bits of its hash. So neither the
+    vocabulary nor the vectors are ever in one place. Vectors have length 1; that
+    of a word without telling neighbours is zero.
     """
-    w2v = Word2Vec(
-        vectorSize=vector_size, minCount=min_count, windowSize=window, seed=seed,
-        numPartitions=partitions, inputCol="tokens", outputCol="vector",
+    near = neighbour_counts(token_rows, window)
+    margins = store(near.groupBy("word").agg(F.sum("n").alias("n_pairs")), "neighbour-margins")
+    total = margins.agg(F.sum("n_pairs")).first()[0] or 0
+    frequent = store(counts.where(F.col("n") >= min_count).select("word", F.col("n").alias("n_word")).join(margins, "word", "left"), "frequent-words")
+    beyond_chance = F.log(F.col("n") * F.lit(float(total)) / (F.col("n_pairs").cast("double") * F.col("n_near")))
+    weighted = (
+        near.join(frequent.select("word", "n_pairs"), "word")
+        .join(margins.select(F.col("word").alias("near"), F.col("n_pairs").alias("n_near")), "near")
+        .select("word", "near", beyond_chance.alias("weight")).where(F.col("weight") > 0)
+    )
+    hashes = [F.xxhash64("near", F.lit(seed + k)).alias(f"h{k}") for k in range(-(-vector_size // 64))]
+    add = lambda k: F.shiftright(f"h{k // 64}", k % 64).bitwiseAND(F.lit(1)) == 1
+    sums = weighted.select("word", "weight", *hashes).groupBy("word").agg(
+        *(F.sum(F.when(add(k), F.col("weight")).otherwise(-F.col("weight"))).alias(f"v{k}") for k in range(vector_size))
+    )
+    vector = F.array(*(F.coalesce(f"v{k}", F.lit(0.0)) for k in range(vector_size)))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    return (
+        frequent.join(sums, "word", "left").select("word", F.col("n_word").alias("n"), vector.alias("vector")).withColumn("norm", norm)
+        .select("word", "n", F.when(F.col("norm") > 0, F.transform("vector", lambda x: x / F.col("norm"))).otherwise(F.col("vector")).alias("vector"))
     )
-    model = w2v.fit(token_rows)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
 @F.udf(VectorUDT())

@@ -24,9 +24,9 @@ def citation_link_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(word, n, vector): skip-gram vectors of words seen at least five times."""
+    """(word, n, vector): words seen at least five times, described by their neighbours."""
     rows = text_lines(spark, base_dir).select(tokens("line").alias("tokens")).where(F.size("tokens") > 0)
-    return M.word_vectors(rows).join(word_counts(spark, base_dir), "word").select("word", "n", "vector")
+    return M.word_vectors(rows, word_counts(spark, base_dir))
 
 
 def file_topic_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

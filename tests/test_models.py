@@ -16,6 +16,19 @@ def test_word_vectors_cover_frequent_words(spark, data_root):
     assert all(len(r.vector) == 32 for r in got)
 
 
+def test_words_used_alike_have_like_vectors(spark):
+    """Made-up lines: two fruits share their neighbours, two tools share others, and one word stands alone."""
+    lines = [[w, *near] for w in ("apple", "pear") for near in (["ripe", "sweet", "tree"], ["eat", "peel", "sweet"])] * 5
+    lines += [[w, *near] for w in ("saw", "file") for near in (["steel", "sharp", "bench"], ["cut", "sharp", "grip"])] * 5 + [["alone"]] * 5 + [[]]
+    rows = spark.createDataFrame([(line,) for line in lines], "tokens array<string>")
+    counts = rows.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("word").alias("n"))
+    vectors = {row.word: row.vector for row in M.word_vectors(rows, counts, vector_size=100).collect()}
+    alike = lambda a, b: sum(x * y for x, y in zip(vectors[a], vectors[b]))
+    assert min(alike("apple", "pear"), alike("saw", "file")) > 0.8 > 0.4 > max(alike("apple", "saw"), alike("pear", "file"))
+    assert set(vectors["alone"]) == {0.0} and abs(alike("apple", "apple") - 1) < 1e-9
+    assert M.word_vectors(rows.limit(0), counts.limit(0)).count() == 0
+
+
 def test_identical_files_share_a_topic(spark):
     # Made-up word counts: files 1 and 2 have the same words, 3 and 4 others.
     rows = [(f, w, 3) for f in (1, 2) for w in ("apple", "pear", "plum")]
