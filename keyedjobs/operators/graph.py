@@ -15,8 +15,6 @@ reliable checkpoints in the session's checkpoint folder.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -24,7 +22,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyedjobs.functions.text import comma_fields
 from keyedjobs.operators.running import running_totals
@@ -95,19 +92,18 @@ def shared_neighbour_pairs(
     """Pairs of members (a < b) sharing at least ``min_common`` groups: (a, b, n_common).
 
     ``edges`` holds distinct (group, member) rows. Groups with more than
-    ``heavy_degree`` members are *heavy*. Pairs are found two ways, and counts
-    are then made exact:
+    ``heavy_degree`` members are *heavy*. Pairs are found two ways:
 
-    * light groups emit their member pairs (at most ``heavy_degree`` squared
-      per group, so a hub never does);
-    * pairs that share no light group need ``min_common`` heavy groups; each
-      member emits every ``min_common``-subset of its heavy groups, and only
+    * light groups emit their member pairs, at most ``heavy_degree`` / 2 for
+      each of their edges, so a hub never does;
+    * each member emits every ``min_common``-subset of its heavy groups, and only
       members agreeing on a whole subset are paired, all of which qualify.
 
-    The exact count is the light count plus the size of the intersection of
-    the two members' (short) heavy-group lists. Those lists exist only for
-    members of heavy groups. They are stored, so Spark knows their size when it
-    joins them to the candidates.
+    Every member brings along the list of its heavy groups, so a pair knows how
+    many of them it shares as soon as it is found, and adds its light groups up.
+
+    The lists must be short. Where members have few groups each, a small
+    ``heavy_degree`` saves most pairs that share too little.
     """
     e = materialize(edges.select(F.col(group).alias("g"), F.col(member).alias("m")))
     # Once stored, the sizes are joined by a shuffle of their own, in which Spark can split a hub.
@@ -115,46 +111,29 @@ def shared_neighbour_pairs(
     sized = e.join(size, "g")
     light = sized.where(F.col("deg") <= heavy_degree).select("g", "m")
     heavy = sized.where(F.col("deg") > heavy_degree).select("g", "m")
-
-    la = light.select("g", F.col("m").alias("a"))
-    lb = light.select("g", F.col("m").alias("b"))
-    light_pairs = (
-        la.join(lb, "g").where(F.col("a") < F.col("b"))
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
-    )
-    # Members of heavy groups and their heavy-group lists: small next to the
-    # edges, and used several times, so computed once.
+    # Small next to the edges, and used several times, so computed once.
     heavy_sets = store(heavy.groupBy("m").agg(F.sort_array(F.collect_list("g")).alias("hs")), "heavy-groups")
     if heavy_sets.isEmpty():
-        return light_pairs.where(F.col("n_common") >= min_common)
-
-    candidates = light_pairs
-    multi = heavy_sets.where(F.size("hs") >= min_common)
-    if not multi.isEmpty():
-
-        @F.udf(T.ArrayType(T.ArrayType(heavy_sets.schema["hs"].dataType.elementType)))
-        def subsets(hs):
-            return [list(c) for c in itertools.combinations(hs, min_common)]
-
-        keyed = multi.select("m", F.explode(subsets("hs")).alias("key"))
-        ka = keyed.select("key", F.col("m").alias("a"))
-        kb = keyed.select("key", F.col("m").alias("b"))
-        heavy_pairs = ka.join(kb, "key").where(F.col("a") < F.col("b")).select("a", "b").distinct()
-        candidates = light_pairs.unionByName(
-            heavy_pairs.withColumn("n_common", F.lit(0).cast("bigint"))
-        ).groupBy("a", "b").agg(F.max("n_common").alias("n_common"))
-
-    hs_a = heavy_sets.select(F.col("m").alias("a"), F.col("hs").alias("hs_a"))
-    hs_b = heavy_sets.select(F.col("m").alias("b"), F.col("hs").alias("hs_b"))
-    scored = candidates.join(hs_a, "a", "left").join(hs_b, "b", "left").select(
-        "a",
-        "b",
-        (
-            F.col("n_common")
-            + F.when(F.col("hs_a").isNotNull() & F.col("hs_b").isNotNull(), F.size(F.array_intersect("hs_a", "hs_b"))).otherwise(0)
-        ).cast("bigint").alias("n_common"),
-    )
-    return scored.where(F.col("n_common") >= min_common)
+        la, lb = light.select("g", F.col("m").alias("a")), light.select("g", F.col("m").alias("b"))
+        shared = la.join(lb, "g").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
+        return shared.where(F.col("n_common") >= min_common)
+
+    def pairs(rows: DataFrame, key: str, n_light: int) -> DataFrame:
+        side = lambda name: rows.select(key, F.col("m").alias(name), F.col("hs").alias(f"hs_{name}"))
+        both = F.col("hs_a").isNotNull() & F.col("hs_b").isNotNull()
+        n_heavy = F.when(both, F.size(F.array_intersect("hs_a", "hs_b"))).otherwise(0)
+        return side("a").join(side("b"), key).where(F.col("a") < F.col("b")).select(
+            "a", "b", F.lit(n_light).alias("n_light"), n_heavy.alias("n_heavy")
+        )
+
+    subsets = heavy_sets.where(F.size("hs") >= min_common).select("m", "hs", F.slice("hs", 1, 0).alias("subset"), F.col("hs").alias("rest"))
+    for _ in range(min_common):
+        subsets = subsets.select("m", "hs", "subset", "rest", F.posexplode("rest").alias("i", "g")).select(
+            "m", "hs", F.concat("subset", F.array("g")).alias("subset"), F.slice("rest", F.col("i") + 2, F.size("rest")).alias("rest")
+        )
+    found = pairs(light.join(heavy_sets, "m", "left"), "g", 1).unionByName(pairs(subsets, "subset", 0))
+    n_common = (F.sum("n_light") + F.max("n_heavy")).cast("bigint").alias("n_common")
+    return found.groupBy("a", "b").agg(n_common).where(F.col("n_common") >= min_common)
 
 
 # ------------------------------------------------------------------ multi-hop

@@ -21,6 +21,8 @@ from keyedjobs.sources.landing import HEADERS, Landing
 TOP_CITED_K = 100
 CO_CITATION_MIN_COMMON = 2
 COUPLING_MIN_SHARED = 3
+# Patents cite few others, so those with more citing patents than this are cheaper to compare by the references they share.
+COUPLING_HEAVY_DEGREE = 32
 QUANTILE_LEVELS = (0.5, 0.9, 0.99, 0.999)
 QUANTILE_ACCURACY = 10_000
 # DataSketches HLL with 2^14 buckets: about 0.8% relative standard error on large
@@ -118,7 +120,7 @@ def co_citation_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bibliographic_coupling(spark: SparkSession, base_dir: str) -> DataFrame:
     """(citing_a, citing_b, n_shared): citing patents sharing at least three references."""
-    pairs = G.shared_neighbour_pairs(graph(spark, base_dir), "cited", "citing", COUPLING_MIN_SHARED)
+    pairs = G.shared_neighbour_pairs(graph(spark, base_dir), "cited", "citing", COUPLING_MIN_SHARED, COUPLING_HEAVY_DEGREE)
     return pairs.select(F.col("a").alias("citing_a"), F.col("b").alias("citing_b"), F.col("n_common").alias("n_shared"))
 
 

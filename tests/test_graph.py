@@ -106,6 +106,34 @@ def test_shared_neighbour_pairs_through_hubs_only(spark):
     assert got == {(a, b): 3 for a, b in itertools.combinations(range(1, 5), 2)}
 
 
+def joined_rows(df):
+    """Rows that the joins of a query have made once it has run."""
+    df.collect()
+    todo, total = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+            if "Join" in name:
+                total += node.metrics().apply("numOutputRows").value()
+    return total
+
+
+def test_coupling_does_not_pair_all_patents_citing_a_well_known_one(spark, monkeypatch):
+    # 2 references with 400 citing patents each, of which only two share a third and a fourth.
+    arcs = [(1000 + i, 1 + i % 2) for i in range(800)] + [(1000, 2), (1001, 1), (1000, 3), (1001, 3), (1000, 4), (1001, 4)]
+    g = spark.createDataFrame(arcs, "citing bigint, cited bigint")
+    monkeypatch.setattr(C, "graph", lambda *_: g)
+    pairs = C.bibliographic_coupling(spark, "")
+    assert joined_rows(pairs) < 5 * len(arcs)
+    assert [tuple(r) for r in pairs.collect()] == [(1000, 1001, 4)]
+
+
 def brute_depth(arcs):
     out = defaultdict(set)
     nodes = set()
