@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -35,16 +34,20 @@ def attempt_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows written under ``path``, one attempt per batch, with a ``batch_id`` column."""
+    """All rows written under ``path``, one complete attempt per batch, after a ``batch_id`` column.
+
+    Attempts are chosen by their folders, so rows are read where they lie, however large a batch is.
+    """
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/attempt=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    attempts = sorted(status.getPath().getParent().toString() for status in found)
+    chosen = {attempt.rsplit("/", 1)[0]: attempt for attempt in attempts}
     full = f"{schema}, batch_id bigint, attempt string"
-    try:
-        rows = spark.read.schema(full).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full).drop("attempt")
-    chosen = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    if chosen:
+        rows = spark.read.schema(full).option("basePath", path).parquet(*chosen.values())
+    else:
+        rows = spark.createDataFrame([], full)
+    return rows.select("batch_id", *(name for name in rows.columns if name not in ("batch_id", "attempt")))
 
 
 def finished_attempt(spark: SparkSession, folder: str) -> str | None:

@@ -112,6 +112,13 @@ def test_replayed_batch_is_read_once(spark, scratch):
     assert rows(got) == [(0, "a", 1), (1, "a", 2)]
 
 
+def test_large_batch_is_read_without_moving_its_rows(spark, scratch):
+    write_attempt(spark.range(100).selectExpr("string(id) AS word", "id AS n"), f"{scratch}/t", 0)
+    got = read_batches(spark, f"{scratch}/t", "word string, n bigint")
+    assert got.count() == 100
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def manifest_runs(spark, scratch, base, runs):
     files = spark.read.parquet(f"{base}/source_files.parquet")
     for i, ids in enumerate(runs):
