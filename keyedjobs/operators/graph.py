@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from keyedjobs.functions.text import comma_fields
 from keyedjobs.operators.running import running_totals
-from keyedjobs.session import checkpoint_root
+from keyedjobs.session import checkpoint_root, fresh_folder
 from keyedjobs.storage import store
 
 
@@ -302,42 +302,44 @@ def citation_depth(spark: SparkSession, g: DataFrame) -> DataFrame:
 
     Patents citing nothing have depth 0; otherwise depth is one more than the
     deepest patent cited. Depths are settled from the leaves up, one level per
-    round: a patent settles once every patent it cites has settled, so each
-    round only joins the arcs into the newest level. Patents from which a
-    citation cycle can be reached never settle; their depth is null.
+    round: a patent settles once every patent it cites has settled. Patents from
+    which a citation cycle can be reached never settle; their depth is null.
+
+    A round writes only what changed: for each patent citing the newest level, how
+    many of its citations that settles. Patents waiting for others, of which a
+    cycle may leave many until the end, cost nothing more. Citations of settled
+    patents are dropped whenever they make up half of those stored.
     """
-    checkpoint_root(spark)
-    arcs = materialize(g.select("citing", "cited"))
-    nodes = arcs.select(F.col("citing").alias("patent")).unionByName(arcs.select(F.col("cited").alias("patent"))).distinct()
-    pending = materialize(
-        arcs.groupBy(F.col("citing").alias("patent")).agg(
-            F.count(F.lit(1)).alias("remaining"), F.lit(-1).alias("best")
-        )
-    )
-    level = materialize(nodes.join(pending, "patent", "left_anti").withColumn("depth", F.lit(0)))
-    settled = [level]
-    while True:
-        reached = (
-            arcs.join(level.select(F.col("patent").alias("cited"), "depth"), "cited")
-            .groupBy(F.col("citing").alias("patent"))
-            .agg(F.count(F.lit(1)).alias("hits"), F.max("depth").alias("deepest"))
-        )
-        pending = materialize(
-            pending.join(reached, "patent", "left").select(
-                "patent",
-                (F.col("remaining") - F.coalesce("hits", F.lit(0))).alias("remaining"),
-                F.greatest("best", F.coalesce("deepest", F.lit(-1))).alias("best"),
-            )
+    folder = fresh_folder(spark, "citation-depth")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    def all_rounds(kept: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(kept.schema).parquet(f"{folder}/{name}/*")
+
+    arcs = store(g.select("citing", "cited"), "depth-citations")
+    citing = keep(arcs.groupBy(F.col("citing").alias("patent")).agg(F.count(F.lit(1)).alias("open"), F.lit(-1).alias("deepest")), "changes/0")
+    leaves = keep(arcs.select(F.col("cited").alias("patent")).distinct().join(citing, "patent", "left_anti").withColumn("depth", F.lit(0)), "levels/0")
+    n_stored = n_open = arcs.count()
+    level, turn = leaves, 0
+    while not level.isEmpty():
+        turn += 1
+        hits = keep(
+            arcs.join(level.withColumnRenamed("patent", "cited"), "cited").groupBy(F.col("citing").alias("patent"))
+            .agg((-F.count(F.lit(1))).alias("open"), F.max("depth").alias("deepest")),
+            f"changes/{turn}",
         )
-        level = pending.where(F.col("remaining") == 0).select("patent", (F.col("best") + 1).alias("depth"))
-        if level.isEmpty():
-            break
-        settled.append(level)
-        pending = pending.where(F.col("remaining") > 0)
-    depths = settled[0]
-    for part in settled[1:]:
-        depths = depths.unionByName(part)
-    return nodes.join(depths, "patent", "left").select("patent", F.col("depth").cast("bigint"))
+        n_open += hits.agg(F.sum("open")).first()[0] or 0
+        if n_open <= n_stored / 2:
+            settled = all_rounds(leaves, "levels").select(F.col("patent").alias("cited"))
+            arcs, n_stored = store(arcs.join(settled, "cited", "left_anti"), "depth-citations"), n_open
+        reached = all_rounds(citing, "changes").join(hits.select("patent"), "patent", "left_semi")
+        so_far = reached.groupBy("patent").agg(F.sum("open").alias("open"), F.max("deepest").alias("deepest"))
+        level = keep(so_far.where("open = 0").select("patent", (F.col("deepest") + 1).alias("depth")), f"levels/{turn}")
+    patents = citing.select("patent").unionByName(leaves.select("patent"))
+    return patents.join(all_rounds(leaves, "levels"), "patent", "left").select("patent", F.col("depth").cast("bigint"))
 
 
 def popularity(g: DataFrame) -> DataFrame:

@@ -173,6 +173,16 @@ def test_citation_depth_matches_recursive_definition(spark):
     assert got == {1: 0, 2: 1, 3: 2, 4: 3, 5: 1, 9: None, 10: None, 11: None}
 
 
+def test_citation_depth_writes_waiting_patents_once(spark, scratch, monkeypatch):
+    # 200 patents cite each other in a ring, while a chain of 6 settles one patent in each round.
+    arcs = [(100 + i, 100 + (i + 1) % 200) for i in range(200)] + [(i + 1, i) for i in range(1, 6)]
+    monkeypatch.setattr(G, "fresh_folder", lambda _, purpose: f"{scratch}/{purpose}")
+    got = {r.patent: r.depth for r in G.citation_depth(spark, spark.createDataFrame(arcs, "citing bigint, cited bigint")).collect()}
+    assert got == {i: i - 1 for i in range(1, 7)} | {100 + i: None for i in range(200)}
+    # One row for each citing patent, and one for each citation that a round settles.
+    assert spark.read.parquet(f"{scratch}/citation-depth/changes/*").count() == 205 + 5
+
+
 def test_citation_depth_on_table(spark, small_graph):
     base, arcs = small_graph
     want = brute_depth(arcs)
