@@ -119,6 +119,19 @@ def test_large_batch_is_read_without_moving_its_rows(spark, scratch):
     assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_window_counts_are_read_without_a_join(spark, scratch):
+    counts = spark.sql("SELECT TIMESTAMP'2026-03-01 12:00:00' AS window_start, TIMESTAMP'2026-03-01 13:00:00' AS window_end, 'a' AS word, 2L AS n")
+    write_attempt(counts, f"{scratch}/counts", 0)
+    write_attempt(counts, f"{scratch}/counts", 1)
+    got = S.read_windowed_word_count(spark, scratch)
+    assert rows(got.select("word", "n")) == [("a", 4)]
+    assert "Join" not in plan_of(got)
+
+
 def manifest_runs(spark, scratch, base, runs):
     files = spark.read.parquet(f"{base}/source_files.parquet")
     for i, ids in enumerate(runs):
