@@ -132,6 +132,13 @@ def test_window_counts_are_read_without_a_join(spark, scratch):
     assert "Join" not in plan_of(got)
 
 
+def test_streamed_citations_are_read_without_a_join(spark, scratch):
+    write_attempt(spark.createDataFrame([(1, 5, "9", "100"), (2, 5, "10", "100")], S.EDGE_LOG), scratch, 0)
+    got = S.read_reverse_citations(spark, scratch)
+    assert rows(got) == [("100", ["10", "9"])]
+    assert "Join" not in plan_of(got)
+
+
 def manifest_runs(spark, scratch, base, runs):
     files = spark.read.parquet(f"{base}/source_files.parquet")
     for i, ids in enumerate(runs):
