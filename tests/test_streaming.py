@@ -139,6 +139,14 @@ def test_streamed_citations_are_read_without_a_join(spark, scratch):
     assert "Join" not in plan_of(got)
 
 
+def test_profile_history_is_read_without_a_join(spark, scratch):
+    profile = spark.sql("SELECT 1L AS line_id, 7L AS account_id, 'Oslo' AS city, 'baker' AS occupation, TIMESTAMP'2026-03-01 12:00:00' AS arrived_at")
+    write_attempt(profile, f"{scratch}/profiles", 0)
+    got = S.read_profile_history(spark, scratch)
+    assert rows(got.select("account_id", "city")) == [(7, "Oslo")]
+    assert "Join" not in plan_of(got)
+
+
 def manifest_runs(spark, scratch, base, runs):
     files = spark.read.parquet(f"{base}/source_files.parquet")
     for i, ids in enumerate(runs):
