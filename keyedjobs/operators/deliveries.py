@@ -10,6 +10,8 @@ from keyedjobs.sources.landing import is_hidden
 from keyedjobs.storage import store
 
 DAY_MICROS = 24 * 3600 * 1_000_000
+# Lines that a task compares at a time, which bounds its memory.
+LINES_PER_TASK = 200_000
 
 
 def delay_micros() -> Column:
@@ -64,9 +66,11 @@ def reconcile(files: DataFrame, lines: dict[str, DataFrame]) -> DataFrame:
         # Only numbers are moved, not the lines.
         own = table.select(F.lit(dataset).alias("dataset"), "file_id", "line_id", "line_no", size.cast("bigint").alias("size"))
         stored = own if stored is None else stored.unionByName(own)
-    once = stored.groupBy("dataset", "file_id", "line_id").agg(F.first("line_no").alias("line_no"), F.first("size").alias("size"))
-    # Lines that share a number are added up first, so that a large file is spread over tasks.
-    numbers = once.groupBy("dataset", "file_id", "line_no").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    # Dealt out by number, so that a large file is spread over tasks, and over more of them the more lines there are.
+    number = ["dataset", "file_id", "line_no"]
+    parts = sum(table.count() for table in lines.values()) // LINES_PER_TASK + 1
+    once = stored.repartition(parts, *number).groupBy(*number, "line_id").agg(F.first("size").alias("size"))
+    numbers = once.groupBy(*number).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
     found = numbers.groupBy("dataset", "file_id").agg(
         F.sum("n").alias("n_lines"), F.sum("size").alias("found_bytes"),
         (F.greatest(F.max("line_no"), F.lit(0)) - F.count_if(F.col("line_no") > 0)).cast("bigint").alias("n_missing"),

@@ -4,6 +4,7 @@ import glob
 import os
 from decimal import Decimal
 
+from keyedjobs.operators import deliveries
 from keyedjobs.operators.deliveries import compare_redeliveries
 from keyedjobs.operators.ingest import repair_amounts
 from keyedjobs.sources.compaction import compact_lines, read_compacted
@@ -69,3 +70,16 @@ def test_redeliveries_are_compared_with_the_one_before(spark, scratch):
     found = {row.file_id: tuple(row[3:]) for row in summary.collect()}
     assert found == {2: (1, 3, 1, 1, False), 3: (2, 4, 0, 0, True), 4: (3, 0, 0, 4, False), 5: (4, 0, 0, 0, True)}
     assert {tuple(row) for row in changed.where("file_id = 2").collect()} == {(2, "c", 0, 1), (2, None, 1, 0)}
+
+
+def test_reconciliation_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    """Made-up file whose lines are a line feed and one letter each."""
+    monkeypatch.setattr(deliveries, "LINES_PER_TASK", 10)
+    for n in (25, 95):
+        files = spark.createDataFrame([("text", 1, 2 * n)], "dataset string, file_id bigint, size_bytes bigint")
+        lines = spark.range(1, n + 1).selectExpr("id AS line_id", "1L AS file_id", "int(id) AS line_no", "'x' AS line")
+        found = deliveries.reconcile(files, {"text": lines.unionByName(lines.where("line_id = 3"))})
+        parts = (n + 1) // 10 + 1
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert f", {parts}), REPARTITION_BY_NUM" in plan
+        assert [tuple(row) for row in found.collect()] == [("text", 1, n, 0, 2 * n, 2 * n, "match")]
