@@ -26,6 +26,7 @@ from keyedjobs.operators import graph as G
 from keyedjobs.operators.ingest import parse_profiles
 from keyedjobs.operators.words import tokenize
 from keyedjobs.sources.landing import HEADERS, clean_line, is_hidden, join_files
+from keyedjobs.storage import store
 from keyedjobs.streaming.batches import MergedTable, run_available
 
 APPLIED_SCHEMA = "path string, file_id bigint, arrived_at timestamp"
@@ -34,6 +35,9 @@ MANIFEST_SCHEMA = (
     "modified_at timestamp, arrived_at timestamp"
 )
 
+# Edges that a task counts at a time, which bounds its memory.
+EDGES_PER_TASK = 500_000
+
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The delivery in force for each path: the latest to arrive, of these the greatest file_id."""
@@ -120,8 +124,9 @@ def reverse_citations_merge(spark: SparkSession, lines: DataFrame, state: str) -
     def merge(deliveries: DataFrame, batch_id: int) -> None:
         applied, signs = _changes(spark, state, deliveries, "citations", batch_id)
         signed = _signed_lines(lines, signs, dedupe=True)
-        edges = G.text_edges(signed, HEADERS["citations"], keep=("sign",))
-        citation_pairs(spark, state).add(edges.groupBy("cited", "citing").agg(F.sum("sign").alias("n")), batch_id)
+        edges = store(G.text_edges(signed, HEADERS["citations"], keep=("sign",)), "edge-changes")
+        dealt = edges.repartition(edges.count() // EDGES_PER_TASK + 1, "cited", "citing")
+        citation_pairs(spark, state).add(dealt.select("cited", "citing", F.col("sign").cast("bigint").alias("n")), batch_id)
         applied_deliveries(spark, state).add(applied, batch_id)
 
     return merge

@@ -1,5 +1,7 @@
 """Streaming and incremental jobs: arrival in several runs, restarts, replays, redeliveries."""
 
+import glob
+
 from pyspark.sql import functions as F
 
 from keyedjobs.plans import account_queries as A
@@ -279,3 +281,13 @@ def test_overdraft_alerts_are_written_once_over_several_runs(spark, scratch):
         seen.append([(account, line, float(balance)) for account, line, balance, _ in rows(S.read_overdraft_alerts(spark, f"{scratch}/out"))])
     assert seen[0] == [(1, 3, -1.5), (4, 7, -2.0)]
     assert seen[1] == seen[2] == seen[3] == [(1, 3, -1.5), (2, 9, -0.01), (4, 7, -2.0)]
+
+
+def test_incremental_citations_are_counted_by_more_tasks_for_more_edges(spark, scratch, monkeypatch):
+    monkeypatch.setattr(I, "EDGES_PER_TASK", 10)
+    edges = [f"{8000000 + n},4000217" for n in range(95)]
+    base = write_landing(spark, f"{scratch}/landing", [(1, "citations", "/landing/citations/2026-04-01/a", 0, 1)], {1: edges})
+    merge = I.reverse_citations_merge(spark, spark.read.parquet(f"{base}/citation_lines.parquet"), f"{scratch}/state")
+    merge(spark.read.parquet(f"{base}/source_files.parquet"), 0)
+    assert len(glob.glob(f"{scratch}/state/pair_changes/batch_id=0/attempt=*/part-*")) == 10
+    assert [(row.cited, len(row.citing_ids)) for row in I.read_reverse_citations(spark, f"{scratch}/state").collect()] == [("4000217", 95)]
