@@ -28,6 +28,9 @@ from keyedjobs.streaming.batches import (
 )
 
 HOUR_MICROS = 3600 * 1_000_000
+# Lines whose words a task counts at a time, and counts that it adds up, which bounds its memory.
+LINES_PER_TASK = 200_000
+COUNTS_PER_TASK = 500_000
 
 
 def delivered_rows(
@@ -83,8 +86,9 @@ def run_windowed_word_count(
         batch = batch.persist()
         late = batch.where(~F.col("on_time")).select("file_id", "window_start", "arrived_at").distinct()
         write_attempt(late, f"{out}/late", batch_id)
+        on_time = batch.where(F.col("on_time")).repartition(batch.count() // LINES_PER_TASK + 1, "line_id")
         counts = (
-            tokenize(batch.where(F.col("on_time")), keep=("window_start", "window_end"), positions=False)
+            tokenize(on_time, keep=("window_start", "window_end"), positions=False)
             .groupBy("window_start", "window_end", "word")
             .agg(F.count(F.lit(1)).alias("n"))
         )
@@ -96,7 +100,8 @@ def run_windowed_word_count(
 
 def read_windowed_word_count(spark: SparkSession, out: str) -> DataFrame:
     parts = read_batches(spark, f"{out}/counts", "window_start timestamp, window_end timestamp, word string, n bigint")
-    return parts.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"))
+    keys = ["window_start", "window_end", "word"]
+    return parts.repartition(parts.count() // COUNTS_PER_TASK + 1, *keys).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def read_late_files(spark: SparkSession, out: str) -> DataFrame:

@@ -283,6 +283,18 @@ def test_overdraft_alerts_are_written_once_over_several_runs(spark, scratch):
     assert seen[1] == seen[2] == seen[3] == [(1, 3, -1.5), (2, 9, -0.01), (4, 7, -2.0)]
 
 
+def test_window_counts_are_added_up_by_more_tasks_for_more_counts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "COUNTS_PER_TASK", 10)
+    for n in (25, 95):
+        out = f"{scratch}/{n}"
+        counts = spark.range(n).selectExpr("timestamp'2026-04-01 12:00:00' AS window_start", "timestamp'2026-04-01 13:00:00' AS window_end", "string(id) AS word", "2L AS n")
+        write_attempt(counts, f"{out}/counts", 0)
+        write_attempt(counts, f"{out}/counts", 1)
+        found = S.read_windowed_word_count(spark, out)
+        assert f", {2 * n // 10 + 1}), REPARTITION_BY_NUM" in plan_of(found)
+        assert found.where("n = 4").count() == found.count() == n
+
+
 def test_incremental_citations_are_counted_by_more_tasks_for_more_edges(spark, scratch, monkeypatch):
     monkeypatch.setattr(I, "EDGES_PER_TASK", 10)
     edges = [f"{8000000 + n},4000217" for n in range(95)]
