@@ -28,6 +28,9 @@ from keyedjobs.operators.running import running_totals
 from keyedjobs.session import checkpoint_root, fresh_folder
 from keyedjobs.storage import store
 
+# Edges of light groups whose members a task pairs at a time, which bounds its memory.
+EDGES_PER_TASK = 200_000
+
 
 def text_edges(lines: DataFrame, header: str = '"CITING","CITED"', keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """(citing, cited) after the columns ``keep`` from lines with at least two comma fields, header excluded."""
@@ -110,10 +113,13 @@ def shared_neighbour_pairs(
     size = store(e.groupBy("g").agg(F.count(F.lit(1)).alias("deg")), "group-sizes")
     sized = e.join(size, "g")
     light = sized.where(F.col("deg") <= heavy_degree).select("g", "m")
+    n_light = size.where(F.col("deg") <= heavy_degree).agg(F.sum("deg")).first()[0] or 0
+    dealt = lambda rows: rows.repartition(n_light // EDGES_PER_TASK + 1, "g")
     heavy = sized.where(F.col("deg") > heavy_degree).select("g", "m")
     # Small next to the edges, and used several times, so computed once.
     heavy_sets = store(heavy.groupBy("m").agg(F.sort_array(F.collect_list("g")).alias("hs")), "heavy-groups")
     if heavy_sets.isEmpty():
+        light = dealt(light)
         la, lb = light.select("g", F.col("m").alias("a")), light.select("g", F.col("m").alias("b"))
         shared = la.join(lb, "g").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
         return shared.where(F.col("n_common") >= min_common)
@@ -131,7 +137,7 @@ def shared_neighbour_pairs(
         subsets = subsets.select("m", "hs", "subset", "rest", F.posexplode("rest").alias("i", "g")).select(
             "m", "hs", F.concat("subset", F.array("g")).alias("subset"), F.slice("rest", F.col("i") + 2, F.size("rest")).alias("rest")
         )
-    found = pairs(light.join(heavy_sets, "m", "left"), "g", 1).unionByName(pairs(subsets, "subset", 0))
+    found = pairs(dealt(light.join(heavy_sets, "m", "left")), "g", 1).unionByName(pairs(subsets, "subset", 0))
     n_common = (F.sum("n_light") + F.max("n_heavy")).cast("bigint").alias("n_common")
     return found.groupBy("a", "b").agg(n_common).where(F.col("n_common") >= min_common)
 

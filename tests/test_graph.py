@@ -205,3 +205,16 @@ def test_link_candidates_are_unseen_two_step_pairs(spark, small_graph):
     got = M.citation_link_prediction(spark, base).collect()
     assert {(r.citing, r.cited) for r in got} == want
     assert all(0.0 <= r.score <= 1.0 for r in got)
+
+
+@pytest.mark.parametrize("heavy_degree", [3, 1])
+def test_members_are_paired_by_more_tasks_for_more_edges(spark, monkeypatch, heavy_degree):
+    """Groups of one pair each that share it with the next group, and with a heavy group of all members."""
+    monkeypatch.setattr(G, "EDGES_PER_TASK", 10)
+    for n in (12, 47):
+        edges = [(g, m) for g in range(n) for m in (g // 2 * 2, g // 2 * 2 + 1)] + [(-1, m) for m in range(n)]
+        found = G.shared_neighbour_pairs(spark.createDataFrame(edges, "g bigint, m bigint"), "g", "m", 2, heavy_degree)
+        if heavy_degree == 3:
+            assert f", {2 * n // 10 + 1}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+        shared = {(a, a + 1): (a + 1 < n) * 2 + (a + 1 >= n) + (a + 1 < n) for a in range(0, n, 2)}
+        assert {(r.a, r.b): r.n_common for r in found.collect()} == {pair: k for pair, k in shared.items() if k >= 2}
