@@ -22,6 +22,8 @@ TOP_WORDS_K = 100
 TOP_WORDS_PER_FILE_K = 10
 LARGEST_GROUPS_K = 20
 MIN_GROUP_SIZE = 2
+# Lines whose words a task compares at a time, about, which bounds its memory.
+LINES_PER_TASK = 50_000
 HEAVY_HITTER_SHARE = 0.005
 DISTINCT_WORDS_RSD = 0.005
 
@@ -115,7 +117,8 @@ def anagram_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def anagram_groups_across_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each group spreads over files: files touched and most members in one file."""
     toks = text_tokens(spark, base_dir)
-    file_words = toks.select("file_id", "word").distinct().withColumn("signature", signature("word"))
+    parts = Landing(spark, base_dir).lines("text").count() // LINES_PER_TASK + 1
+    file_words = toks.select("file_id", "word").distinct().select("file_id", signature("word").alias("signature")).repartition(parts, "signature")
     vocab = W.with_signature(W.distinct_words(toks))
     groups = W.anagram_counts(vocab, MIN_GROUP_SIZE)
     per_file = (

@@ -6,6 +6,7 @@ from keyedjobs.plans import account_queries as A
 from keyedjobs.plans import citation_queries as C
 from keyedjobs.plans import join_queries as J
 from keyedjobs.plans import text_queries as T
+from tests.landing import write_landing
 
 
 def plan(df):
@@ -50,3 +51,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, query):
 @pytest.mark.parametrize("query", [T.word_count_job, T.anagram_list_job, J.equi_join_job, C.reverse_citations_job, C.in_degree])
 def test_no_single_partition_exchange(spark, data_root, query):
     assert "SinglePartition" not in plan(query(spark, f"{data_root}/sf0.001"))
+
+
+def test_anagram_groups_are_compared_by_more_tasks_for_more_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(T, "LINES_PER_TASK", 10)
+    for n in (25, 95):
+        base = write_landing(spark, f"{scratch}/{n}", [(1, "text", "/landing/text/2026-04-01/a", 0, 1)], {1: ["stop pots"] * n})
+        found = T.anagram_groups_across_files(spark, base)
+        assert f", {n // 10 + 1}), REPARTITION_BY_NUM" in plan(found)
+        assert [tuple(row) for row in found.collect()] == [("opst", 2, 1, 2)]
