@@ -223,32 +223,25 @@ def pagerank(
     global sum per step. Iteration stops when the largest relative change is
     below ``tolerance``.
 
-    Each iteration joins arcs to values, sums inflow per target (partially,
-    before the shuffle) and measures the change in the same pass; arcs,
-    nodes and every iterate are written once as checkpoints.
+    Each iteration joins values to the list of what a patent cites, which is as
+    short as its references, sums inflow per target (partially, before the
+    shuffle) and measures the change in the same pass; lists and every iterate
+    are written once.
     """
-    g = materialize(g)
-    out_deg = g.groupBy(F.col("citing").alias("id")).agg(F.count(F.lit(1)).alias("out"))
-    arcs = materialize(
-        g.join(out_deg, g["citing"] == out_deg["id"])
-        .select(F.col("citing").alias("id"), F.col("cited").alias("dst"), (F.lit(damping) / F.col("out")).alias("w"))
-    )
-    nodes = (
-        g.select(F.col("citing").alias("id"))
-        .unionByName(g.select(F.col("cited").alias("id")))
-        .distinct()
-    )
-    x = materialize(nodes.withColumn("x", F.lit(1.0)))
+    lists = store(g.groupBy(F.col("citing").alias("id")).agg(F.collect_list("cited").alias("cited")), "cited-lists")
+    nodes = lists.select("id").unionByName(lists.select(F.explode("cited").alias("id"))).distinct()
+    x = store(nodes.withColumn("x", F.lit(1.0)), "pagerank")
     while True:
         flow = (
-            arcs.join(x, "id")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("w") * F.col("x")).alias("inflow"))
+            lists.join(x, "id")
+            .select(F.explode("cited").alias("id"), (F.lit(damping) / F.size("cited") * F.col("x")).alias("inflow"))
+            .groupBy("id").agg(F.sum("inflow").alias("inflow"))
         )
-        nxt = materialize(
+        nxt = store(
             x.join(flow, "id", "left")
             .select("id", (F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))).alias("new"), "x")
-            .select("id", F.col("new").alias("x"), (F.abs(F.col("new") - F.col("x")) / F.col("new")).alias("change"))
+            .select("id", F.col("new").alias("x"), (F.abs(F.col("new") - F.col("x")) / F.col("new")).alias("change")),
+            "pagerank",
         )
         change = nxt.select(F.max("change")).first()[0]
         x = nxt.drop("change")

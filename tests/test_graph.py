@@ -44,6 +44,16 @@ def test_pagerank_matches_power_iteration(spark, small_graph):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_pagerank_stores_no_row_for_each_citation(spark, monkeypatch):
+    # Made-up graph: six patents cite six others each, so there are three times as many citations as patents.
+    stored = []
+    monkeypatch.setattr(G, "store", lambda df, purpose, store=G.store: stored.append(store(df, purpose)) or stored[-1])
+    arcs = [(a, b) for a in range(6, 12) for b in range(6)]
+    got = {r.patent: r.rank for r in G.pagerank(spark, spark.createDataFrame(arcs, "citing bigint, cited bigint")).collect()}
+    assert got == pytest.approx({n: (1.85 if n < 6 else 1) / 17.1 for n in range(12)})
+    assert stored and all(df.count() <= 12 for df in stored)
+
+
 def test_components_match_union_find(spark, small_graph):
     base, arcs = small_graph
     parent = {}
